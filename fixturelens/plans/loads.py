@@ -93,3 +93,50 @@ def engine_label_conformance(snapshots: DataFrame, registry: DataFrame) -> DataF
             .withColumn("matches", matches)
             .orderBy(F.col("engine_label").asc_nulls_first(),
                      F.col("registry_version").asc_nulls_first()))
+
+
+# Reference SQL (DuckDB) of each table above, over the raw history.
+DAILY_IMPORT_CHECK_SQL = """
+SELECT tracking_date, count(*) AS rows,
+       count(btts_confidence_label) AS with_btts_confidence,
+       count(*) FILTER (WHERE trim(result) <> '') AS with_result,
+       count(*) FILTER (WHERE result IS NULL OR trim(result) = '') AS pending_result
+FROM tracker_snapshots GROUP BY tracking_date
+"""
+
+IMPORT_DAY_SUMMARY_SQL = """
+SELECT tracking_date, count(*) AS rows,
+       count(btts_confidence_label) AS with_btts_conf,
+       count(team_strength_confidence_label) AS with_strength_conf,
+       count(result_confidence_label) AS with_result_conf,
+       count(*) FILTER (WHERE trim(result) <> '') AS with_result,
+       count(*) FILTER (WHERE result IS NULL OR trim(result) = '') AS pending_result
+FROM tracker_snapshots GROUP BY tracking_date
+ORDER BY tracking_date DESC NULLS LAST LIMIT 10
+"""
+
+IMPORT_BATCH_SUMMARY_SQL = """
+SELECT import_batch_id, source_file_name, min(imported_at) AS first_imported_at,
+       count(*) AS rows, count(DISTINCT fixture_date) AS fixture_dates
+FROM tracker_snapshots GROUP BY import_batch_id, source_file_name
+ORDER BY import_batch_id DESC NULLS LAST, source_file_name ASC NULLS LAST LIMIT 10
+"""
+
+ENGINE_MODEL_SEEN_SQL = """
+SELECT prediction_engine_version, model_version, count(*) AS rows,
+       min(tracking_date) AS first_seen, max(tracking_date) AS last_seen
+FROM tracker_snapshots GROUP BY prediction_engine_version, model_version
+"""
+
+ENGINE_LABEL_CONFORMANCE_SQL = """
+WITH labelled AS (
+    SELECT lower(trim(s.prediction_engine_version)) AS engine_label,
+           (SELECT v.version_code FROM engine_versions v
+            WHERE v.live_from <= s.tracking_date
+              AND (v.live_to IS NULL OR s.tracking_date <= v.live_to)
+            ORDER BY v.live_from DESC LIMIT 1) AS registry_version
+    FROM tracker_snapshots s)
+SELECT engine_label, registry_version, count(*) AS rows,
+       coalesce(engine_label = lower(trim(registry_version)), false) AS matches
+FROM labelled GROUP BY engine_label, registry_version
+"""
