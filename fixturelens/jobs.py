@@ -9,6 +9,8 @@ by ``spark.checkpoint.dir``); load checks read the raw history directly.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fixturelens.operators import evaluation as ev
@@ -16,6 +18,7 @@ from fixturelens.operators import merge
 from fixturelens.operators.snapshots import unique_snapshots as unique_rows
 from fixturelens.plans import btts, cards, leagues, loads, results, strength
 from fixturelens.schema import AWAY, DRAW, HOME
+from fixturelens.session import new_scratch_path
 from fixturelens.sources import export
 from fixturelens.sources.tables import (read_engine_versions, read_export_lines,
                                         read_snapshots, table_path)
@@ -404,3 +407,27 @@ REPORTS = {
     "league_card_percentiles": league_card_percentiles,
     "league_recent_reliability": league_recent_reliability,
 }
+
+
+SUITE_SCHEMA = "report string, rows bigint, path string"
+
+
+def run_report_suite(spark: SparkSession, root: str, out_dir: str,
+                     run_date: str) -> DataFrame:
+    """Write every report's result set to ``out_dir/run_date=<d>/<report>``.
+
+    The evaluation set is built once (first report) and read by all others.
+    Returns one row per report with its row count and folder.
+    """
+    written = []
+    for name, job in REPORTS.items():
+        path = f"{out_dir.rstrip('/')}/run_date={run_date}/{name}"
+        job(spark, root).write.mode("overwrite").parquet(path)
+        written.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(written, SUITE_SCHEMA)
+
+
+def report_suite_run(spark: SparkSession, root: str) -> DataFrame:
+    """The report suite for today's run date, written below the scratch folder."""
+    run_date = datetime.now(timezone.utc).strftime("%Y-%m-%d")
+    return run_report_suite(spark, root, new_scratch_path(spark, "reports"), run_date)
