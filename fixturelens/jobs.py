@@ -18,7 +18,7 @@ from fixturelens.operators import merge
 from fixturelens.operators.snapshots import unique_snapshots as unique_rows
 from fixturelens.plans import btts, cards, leagues, loads, results, strength
 from fixturelens.schema import AWAY, DRAW, HOME
-from fixturelens.session import new_scratch_path
+from fixturelens.session import new_scratch_path, written_once
 from fixturelens.sources import export
 from fixturelens.sources.tables import (read_engine_versions, read_export_lines,
                                         read_snapshots, table_path)
@@ -60,7 +60,15 @@ def engine_label_conformance(spark: SparkSession, root: str) -> DataFrame:
 # --- import, merge and canonical set ----------------------------------------
 
 def classified_export_lines(spark: SparkSession, root: str) -> DataFrame:
-    return export.classify_lines(read_export_lines(spark, root))
+    """Every data line of ``root``'s export files, typed and checked.
+
+    Parsed once per run and written below the scratch folder; the import,
+    the quarantine and the merges all read that table.
+    """
+    def write(path: str) -> None:
+        export.classify_lines(read_export_lines(spark, root)).write.parquet(path)
+    return written_once(spark, f"classified:{table_path(root, 'export_lines')}",
+                        "classified-lines", write)
 
 
 def import_export_files(spark: SparkSession, root: str) -> DataFrame:
@@ -90,9 +98,14 @@ def evaluation_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_evaluation(spark: SparkSession, root: str) -> DataFrame:
-    refreshed = merge.refresh_evaluation(evaluation(spark, root),
-                                         new_export_rows(spark, root))
-    return ev.evaluation_view(refreshed)
+    """Merge the new export rows into the stored evaluation set.
+
+    The refreshed set is written as a new table below the scratch folder and
+    returned; the stored set it started from is left as it was.
+    """
+    rows = merge.refreshed_rows(evaluation(spark, root), new_export_rows(spark, root))
+    path = new_scratch_path(spark, "evaluation-refreshed")
+    return ev.evaluation_view(ev.build_evaluation(spark, rows, path))
 
 
 # --- BTTS ---------------------------------------------------------------------

@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from fixturelens.functions.text import fold_key, vocab_lower, vocab_upper
 from fixturelens.operators.snapshots import latest_per_fixture
 from fixturelens.schema import AWAY, DRAW, HOME, SNAPSHOT_COLUMNS
-from fixturelens.session import new_scratch_path
+from fixturelens.session import (forget_written, new_scratch_path, remove_own_folder,
+                                 written_once)
 
 LOWERED_COLUMNS = [
     "confidence", "confidence_source",
@@ -122,6 +123,17 @@ def derive(latest_rows: DataFrame) -> DataFrame:
     return with_outcome_flags(normalise_vocabularies(base))
 
 
+def display_map(keyed: DataFrame, key: str, spelling: str, out: str) -> DataFrame:
+    """One row per folded key with its least spelling.
+
+    The distinct (key, spelling) pairs are taken first with a hash
+    aggregate, which map tasks pre-reduce to a handful of rows per league;
+    only those pairs reach the ``min``.
+    """
+    return (keyed.select(key, spelling).distinct()
+            .groupBy(key).agg(F.min(spelling).alias(out)))
+
+
 def with_league_groups(df: DataFrame) -> DataFrame:
     """Show league_name and country in one spelling per folded group.
 
@@ -133,9 +145,8 @@ def with_league_groups(df: DataFrame) -> DataFrame:
     """
     keyed = df.withColumns({"league_key": fold_key(F.col("loaded_league_name")),
                             "country_key": fold_key(F.col("loaded_country"))})
-    leagues = keyed.groupBy("league_key").agg(
-        F.min("loaded_league_name").alias("_league"))
-    countries = keyed.groupBy("country_key").agg(F.min("loaded_country").alias("_country"))
+    leagues = display_map(keyed, "league_key", "loaded_league_name", "_league")
+    countries = display_map(keyed, "country_key", "loaded_country", "_country")
     joined = (keyed
               .join(leagues, keyed["league_key"].eqNullSafe(leagues["league_key"]), "left")
               .drop(leagues["league_key"])
@@ -148,10 +159,31 @@ def with_league_groups(df: DataFrame) -> DataFrame:
 
 
 def evaluation_rows(snapshots: DataFrame) -> DataFrame:
-    """Build the evaluation set from the raw snapshot history (not stored)."""
+    """The evaluation set of a snapshot frame as one lazy plan (not stored).
+
+    The display-name maps read the latest rows too, so this plan ranks the
+    history once per map; jobs use ``build_evaluation``, which ranks it once.
+    """
     return with_league_groups(derive(latest_per_fixture(snapshots)))
 
 
+def build_evaluation(spark: SparkSession, rows: DataFrame, path: str,
+                     mode: str = "errorifexists") -> DataFrame:
+    """Write the evaluation set of one-row-per-fixture ``rows`` to ``path``.
+
+    ``rows`` holds the derived latest rows (output of ``derive``).  They are
+    written once to a staging folder, so the expensive plan behind them (the
+    shuffle that ranks the whole history) runs once; the league and country
+    display maps and the final table are then computed from the staged
+    columns.  The staging folder is removed afterwards.
+    """
+    staged = new_scratch_path(spark, "evaluation-staged")
+    rows.write.parquet(staged)
+    write_evaluation(with_league_groups(spark.read.parquet(staged)), path, mode)
+    remove_own_folder(spark, staged)
+    return spark.read.parquet(path)
+
+
 # Columns the evaluation_latest result shows first; the other snapshot
 # columns follow unchanged.
 EVALUATION_VIEW_FIRST = [
@@ -179,30 +211,22 @@ def write_evaluation(evaluation: DataFrame, path: str, mode: str = "errorifexist
      .write.mode(mode).parquet(path))
 
 
-_STORED: dict[tuple[str, str], str] = {}
-
-
 def stored_evaluation(spark: SparkSession, source_key: str,
                       snapshots_factory) -> DataFrame:
-    """The evaluation set of one snapshot source, written once per session.
+    """The evaluation set of one snapshot source, written once per run.
 
     ``source_key`` names the snapshot source (its path); the first call in a
-    session builds the set with ``snapshots_factory()`` and writes it below
-    the scratch root; later calls read the written table, which also cuts the
-    lineage back to the history.
+    run builds the set with ``snapshots_factory()`` and writes it below the
+    scratch root; later calls read the written table.
     """
-    cache_key = (spark.sparkContext.applicationId, source_key)
-    path = _STORED.get(cache_key)
-    if path is None:
-        path = new_scratch_path(spark, "evaluation")
-        write_evaluation(evaluation_rows(snapshots_factory()), path)
-        _STORED[cache_key] = path
-    return spark.read.parquet(path)
+    def write(path: str) -> None:
+        build_evaluation(spark, derive(latest_per_fixture(snapshots_factory())), path)
+    return written_once(spark, f"evaluation:{source_key}", "evaluation", write)
 
 
 def forget_stored(spark: SparkSession, source_key: str) -> None:
-    """Drop the cached location so the next call rebuilds the set."""
-    _STORED.pop((spark.sparkContext.applicationId, source_key), None)
+    """Make the next call rebuild the set."""
+    forget_written(spark, f"evaluation:{source_key}")
 
 
 # Reference SQL (DuckDB) of the evaluation set, written independently of the

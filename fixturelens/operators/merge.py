@@ -90,25 +90,37 @@ def merge_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     return unique_snapshots(union)
 
 
-def refresh_evaluation(evaluation: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Evaluation set after new rows, computed from the new rows only.
+def refreshed_rows(evaluation: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """One derived row per fixture after new rows, without display names.
 
     Only fixtures with new rows are re-ranked: their stored row and their
     new rows compete under the latest-snapshot order.  Every other fixture
-    keeps its stored row.  The shown league and country spellings are then
-    recomputed over the result, since a new spelling can change a group's.
-    The result equals the evaluation set of the merged history, because the
-    latest row of a fixture always survives the unique-snapshot rule.
+    keeps its stored row.  This equals the latest rows of the merged history,
+    because the latest row of a fixture always survives the unique-snapshot
+    rule.  Fixture ids are matched null-safely, so a null fixture id stays
+    one group.
     """
     new_latest = latest_per_fixture(new_rows.select(*SNAPSHOT_COLUMNS))
-    touched = new_latest.select("fixture_id")
-    stored = evaluation.select(*EVALUATION_COLUMNS)
-    kept = stored.join(touched, "fixture_id", "left_anti")
-    old_touched = (stored.join(touched, "fixture_id", "left_semi")
+    touched = new_latest.select(F.col("fixture_id").alias("_touched"))
+    columns = [c for c in EVALUATION_COLUMNS if c not in KEY_COLUMNS]
+    stored = evaluation.select(*columns)
+    match = stored["fixture_id"].eqNullSafe(touched["_touched"])
+    kept = stored.join(touched, match, "left_anti")
+    old_touched = (stored.join(touched, match, "left_semi")
                    .withColumns({"league_name": F.col("loaded_league_name"),
                                  "country": F.col("loaded_country")})
                    .select(*SNAPSHOT_COLUMNS))
     winners = derive(latest_per_fixture(old_touched.unionByName(new_latest.drop(
         "evaluation_snapshot_rank"))))
-    columns = [c for c in EVALUATION_COLUMNS if c not in KEY_COLUMNS]
-    return with_league_groups(kept.select(*columns).unionByName(winners.select(*columns)))
+    return kept.unionByName(winners.select(*columns))
+
+
+def refresh_evaluation(evaluation: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Evaluation set after new rows, computed from the new rows only (lazy).
+
+    The shown league and country spellings are recomputed over the result,
+    since a new spelling can change a group's.  Jobs that store the result
+    use ``build_evaluation(spark, refreshed_rows(...), path)`` instead, which
+    evaluates the re-ranking once.
+    """
+    return with_league_groups(refreshed_rows(evaluation, new_rows))

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC rendering of load times, adaptive
 # execution (runtime broadcast of small aggregated sides, skew-join splits,
@@ -70,3 +71,39 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path below the scratch root."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created (via the Hadoop file system).
+
+    Only for folders obtained from ``new_scratch_path`` in the same run.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.delete(jvm_path, True)
+
+
+# Tables written once per application: (application id, key) -> path.
+_WRITTEN: dict[tuple[str, str], str] = {}
+
+
+def written_once(spark: SparkSession, key: str, name: str,
+                 write: Callable[[str], None]) -> DataFrame:
+    """Read a table that ``write(path)`` produces once per application.
+
+    The first call for ``key`` writes the table below the scratch root;
+    later calls read it back.  Reading a written table also cuts the lineage
+    (and the plan) back to the sources it came from.
+    """
+    cache_key = (spark.sparkContext.applicationId, key)
+    path = _WRITTEN.get(cache_key)
+    if path is None:
+        path = new_scratch_path(spark, name)
+        write(path)
+        _WRITTEN[cache_key] = path
+    return spark.read.parquet(path)
+
+
+def forget_written(spark: SparkSession, key: str) -> None:
+    """Make the next ``written_once`` call for ``key`` write a new table."""
+    _WRITTEN.pop((spark.sparkContext.applicationId, key), None)

@@ -6,8 +6,8 @@ differently.  Data lines are comma-separated; a field holding a comma or a
 double quote is double-quoted, inner quotes doubled.  Everything here is
 built from JVM-side expressions:
 
-* one regex ``split`` on the commas that sit outside quotes, then a
-  ``transform`` that unquotes each field;
+* one left-to-right regex scan that extracts the fields (linear in the
+  line length), then a ``transform`` that unquotes each field;
 * the header of each file is reduced to one row of column positions (one
   row per file) and joined to its lines, so a column is found by position;
 * values are typed with ``try_cast`` / ``try_to_date`` and each line gets the
@@ -29,10 +29,16 @@ from fixturelens.schema import (EXPORT_RENAMES, EXPORT_TARGET_COLUMNS,
                                 IMPORT_ENGINE_VERSION, SNAPSHOT_COLUMNS,
                                 SNAPSHOT_TYPES)
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.  Possessive quantifiers keep the
-# look-ahead linear.
-FIELD_SPLIT = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A field separator is a comma followed by an even number of double quotes
+# up to the end of the line (a comma outside any quoted part).  On a line
+# with an even number of quotes these are exactly the commas a left-to-right
+# scan meets outside quoted segments, so each field is a run of quoted
+# segments and characters other than comma and quote.  FIELDS matches one
+# field at a time from where the previous one ended (\G), starting at the
+# line start or just after a comma and consuming the comma that ends it;
+# every quantifier is possessive, so a line is scanned once.
+FIELD = r'(?:"[^"]*+"|[^,"]++)*+'
+FIELDS = r'\G(?:^|(?<=,))(' + FIELD + r')(?:,|\z)'
 
 # Rejection reasons, in the order the checks apply.
 FIELD_COUNT, MISSING_KEY, BAD_KEY, BAD_NUMBER = (
@@ -54,18 +60,36 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 def strip_line_end(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
+
+
+def scan_fields(line: Column) -> Column:
+    """Fields of a CSV line as written (quoted fields keep their quotes).
+
+    A line with an odd number of quotes (a truncated quoted field) is scanned
+    with one extra quote in front, which gives every comma the parity of
+    quotes after it that the separator rule asks for; that quote is then
+    removed from the first field again.
+    """
+    text = strip_line_end(line)
+    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+    odd = (quotes % 2) == 1
+    scanned = F.regexp_extract_all(F.when(odd, F.concat(F.lit('"'), text)).otherwise(text),
+                                   F.lit(FIELDS), 1)
+    return F.when(odd, F.transform(scanned, lambda f, i: F.when(
+        i == 0, F.substring(f, 2, F.length(f))).otherwise(f))).otherwise(scanned)
+
+
+def unquote(field: Column) -> Column:
+    """A quoted field without its quotes, inner doubled quotes made single."""
+    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line: split outside quotes, then unquote each field."""
-    raw = F.split(strip_line_end(line), FIELD_SPLIT, -1)
-
-    def unquote(field: Column) -> Column:
-        quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-        inner = F.substring(field, F.lit(2), F.length(field) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-    return F.transform(raw, unquote)
+    return F.transform(scan_fields(line), unquote)
 
 
 def parse_export_date(text: Column) -> Column:
@@ -99,65 +123,75 @@ def file_headers(lines: DataFrame) -> DataFrame:
             .select("file_name", F.size("_header").alias("_header_fields"), *positions))
 
 
+def integer_value(text: Column, dtype: str = "int") -> Column:
+    """The integer a field holds (blanks around it allowed), else null."""
+    return F.when(F.trim(text).rlike(INTEGER_TEXT), F.trim(text).try_cast(dtype))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank data line, typed, with ``reject_reason`` (null = accepted).
 
     The header table has one row per file, so the join to it is planned as a
     broadcast by adaptive execution whenever the measured side is small.
+    The work runs as three narrow projections: the field texts of each
+    column (unquoted, empty = null), then their typed values, then the checks
+    and the output.  Each step reads the previous step's columns, so no
+    expression is repeated inside another and every step stays small enough
+    for whole-stage code generation.
     """
-    data = lines.filter((F.col("line_no") > 1)
-                        & (F.trim(strip_line_end(F.col("line"))) != ""))
-    joined = (data.join(file_headers(lines), "file_name", "left")
-              .withColumn("_fields", split_fields(F.col("line"))))
-
-    def raw(column: str) -> Column:
-        value = F.get(F.col("_fields"), F.col(f"_pos_{column}") - 1)
+    data = (lines.filter((F.col("line_no") > 1)
+                         & (F.trim(strip_line_end(F.col("line"))) != ""))
+            .withColumn("_fields", scan_fields(F.col("line"))))
+    joined = data.join(file_headers(lines), "file_name", "left")
+    passed = ["line_id", "file_name", "line_no", "received_at"]
+
+    def text(column: str) -> Column:
+        value = unquote(F.get(F.col("_fields"), F.col(f"_pos_{column}") - 1))
         return F.when(value != "", value)
 
-    values = {c: raw(c) for c in EXPORT_TARGET_COLUMNS}
-    fid_text, day_text = values["fixture_id"], values["tracking_date"]
-    fixture_id = F.when(F.trim(fid_text).rlike(INTEGER_TEXT),
-                        F.trim(fid_text).try_cast("bigint"))
-    tracking_date = parse_export_date(day_text)
-    bad_numbers = [
-        v.isNotNull() & ~F.coalesce(F.trim(v).rlike(INTEGER_TEXT)
-                                    & F.trim(v).try_cast("int").isNotNull(), F.lit(False))
-        for c, v in values.items() if c in INTEGER_COLUMNS]
-    any_bad_number = bad_numbers[0]
-    for cond in bad_numbers[1:]:
-        any_bad_number = any_bad_number | cond
-    reason = (F.when(F.coalesce(F.size("_fields") != F.col("_header_fields"), F.lit(True)),
-                     FIELD_COUNT)
-              .when(fid_text.isNull() | day_text.isNull(), MISSING_KEY)
-              .when(fixture_id.isNull() | tracking_date.isNull(), BAD_KEY)
-              .when(any_bad_number, BAD_NUMBER))
+    texts = joined.select(
+        *passed,
+        F.coalesce(F.size("_fields") != F.col("_header_fields"), F.lit(True))
+        .alias("_bad_count"),
+        *[text(c).alias(f"_t_{c}") for c in EXPORT_TARGET_COLUMNS])
 
-    typed = {}
-    for c in EXPORT_TARGET_COLUMNS:
-        dtype = SNAPSHOT_TYPES[c]
-        v = values[c]
+    def typed_value(c: str) -> Column:
+        dtype, v = SNAPSHOT_TYPES[c], F.col(f"_t_{c}")
         if c == "fixture_id":
-            typed[c] = fixture_id
-        elif c == "tracking_date":
-            typed[c] = tracking_date
-        elif c == "league_ranking_pct":
-            typed[c] = parse_percent(v)
-        elif isinstance(dtype, T.DateType):
-            typed[c] = parse_export_date(v)
-        elif isinstance(dtype, T.IntegerType):
-            typed[c] = F.trim(v).try_cast("int")
-        else:
-            typed[c] = v
+            return integer_value(v, "bigint")
+        if c == "league_ranking_pct":
+            return parse_percent(v)
+        if isinstance(dtype, T.DateType):
+            return parse_export_date(v)
+        if isinstance(dtype, T.IntegerType):
+            return integer_value(v)
+        return v
+
+    typed = texts.select(
+        *passed, "_bad_count",
+        *[F.col(f"_t_{c}") for c in EXPORT_TARGET_COLUMNS],
+        *[typed_value(c).alias(c) for c in EXPORT_TARGET_COLUMNS])
+
+    def unreadable(c: str) -> Column:
+        return F.col(f"_t_{c}").isNotNull() & F.col(c).isNull()
+
+    any_bad_number = unreadable(INTEGER_COLUMNS[0])
+    for c in INTEGER_COLUMNS[1:]:
+        any_bad_number = any_bad_number | unreadable(c)
+    reason = (F.when(F.col("_bad_count"), FIELD_COUNT)
+              .when(F.col("_t_fixture_id").isNull() | F.col("_t_tracking_date").isNull(),
+                    MISSING_KEY)
+              .when(F.col("fixture_id").isNull() | F.col("tracking_date").isNull(), BAD_KEY)
+              .when(any_bad_number, BAD_NUMBER))
     audit = {
         "prediction_engine_version": F.lit(IMPORT_ENGINE_VERSION),
         "import_batch_id": F.date_format("received_at", "yyyyMMdd"),
         "source_file_name": F.regexp_extract(F.col("file_name"), r"[^/]*$", 0),
         "imported_at": F.col("received_at"),
     }
-    out = [F.col("line_id"), F.col("file_name"), F.col("line_no"), F.col("received_at")]
-    out += [typed[c].alias(c) for c in EXPORT_TARGET_COLUMNS]
-    out += [expr.alias(name) for name, expr in audit.items()]
-    return joined.select(*out, reason.alias("reject_reason"))
+    return typed.select(*passed, *EXPORT_TARGET_COLUMNS,
+                        *[expr.alias(name) for name, expr in audit.items()],
+                        reason.alias("reject_reason"))
 
 
 def accepted_rows(classified: DataFrame) -> DataFrame:

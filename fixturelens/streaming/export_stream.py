@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fixturelens.operators import evaluation as ev
 from fixturelens.operators import merge
-from fixturelens.operators.snapshots import unique_snapshots
+from fixturelens.operators.snapshots import latest_per_fixture, unique_snapshots
 from fixturelens.plans.loads import daily_import_check
 from fixturelens.schema import EXPORT_LINES_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from fixturelens.sources import export
@@ -92,8 +92,8 @@ def ensure_base_evaluation(spark: SparkSession, state: ImportState) -> None:
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         history = spark.read.schema(SNAPSHOT_SCHEMA).parquet(state.history)
-        ev.write_evaluation(ev.evaluation_rows(history), base_evaluation_path(state),
-                            mode="overwrite")
+        ev.build_evaluation(spark, ev.derive(latest_per_fixture(history)),
+                            base_evaluation_path(state), mode="overwrite")
 
 
 def loaded_rows(spark: SparkSession, state: ImportState) -> DataFrame:
@@ -145,7 +145,7 @@ def apply_batch(spark: SparkSession, state: ImportState, lines: DataFrame,
 
     previous = current_evaluation(spark, state)
     evaluation_path = state.path("evaluation", batch)
-    ev.write_evaluation(merge.refresh_evaluation(previous, new_rows), evaluation_path,
+    ev.build_evaluation(spark, merge.refreshed_rows(previous, new_rows), evaluation_path,
                         mode="overwrite")
 
     stats = classified.agg(

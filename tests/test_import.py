@@ -148,3 +148,31 @@ def test_refresh_equals_evaluation_of_merged_history(spark, scale):
     rebuilt = evaluation_view(evaluation_rows(jobs.merge_export_into_tracker(spark, root)))
     rows = [tuple(r) for r in rebuilt.collect()]
     assert not compare(refreshed, rebuilt.columns, rows)
+
+
+def brute_force_fields(line):
+    """Fields by definition: a separator is a comma followed by an even
+    number of quotes up to the end of the line; quoted fields are unquoted."""
+    line = line[:-1] if line.endswith("\r") else line
+    fields, start = [], 0
+    for i, ch in enumerate(line):
+        if ch == "," and line[i + 1:].count('"') % 2 == 0:
+            fields.append(line[start:i])
+            start = i + 1
+    fields.append(line[start:])
+    return [f[1:-1].replace('""', '"') if len(f) >= 2 and f[0] == f[-1] == '"' else f
+            for f in fields]
+
+
+def test_split_fields_matches_definition(spark):
+    import random
+    from fixturelens.sources.export import split_fields
+    rng = random.Random(7)
+    lines = ["", ",", ",,", '"', '""', '"a,b"', 'a,"b', '"a""b",c', 'x,\r', '"",""',
+             'a,"b,c', '"a,"b"', ',"', '"a"b,c']
+    for _ in range(3000):
+        lines.append("".join(rng.choice('ab ,"\r') for _ in range(rng.randint(0, 25))))
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
+    got = {r["i"]: r["f"] for r in df.select("i", split_fields(df["line"]).alias("f")).collect()}
+    for i, line in enumerate(lines):
+        assert got[i] == brute_force_fields(line), line
