@@ -52,6 +52,10 @@ def engine_model_seen(spark: SparkSession, root: str) -> DataFrame:
     return loads.engine_model_seen(read_snapshots(spark, root))
 
 
+def legacy_confidence_conformance(spark: SparkSession, root: str) -> DataFrame:
+    return loads.legacy_confidence_conformance(read_snapshots(spark, root))
+
+
 def engine_label_conformance(spark: SparkSession, root: str) -> DataFrame:
     return loads.engine_label_conformance(read_snapshots(spark, root),
                                           read_engine_versions(spark, root))
@@ -232,6 +236,10 @@ def strength_confidence_by_label(spark: SparkSession, root: str) -> DataFrame:
     return strength.confidence_by_label(evaluation(spark, root))
 
 
+def strength_tier_expectation(spark: SparkSession, root: str) -> DataFrame:
+    return strength.tier_expectation(evaluation(spark, root))
+
+
 def strength_confidence_by_label_in_app(spark: SparkSession, root: str) -> DataFrame:
     return strength.confidence_by_label(evaluation(spark, root), app_only=True)
 
@@ -318,6 +326,10 @@ def confidence_fulfilment_by_tier(spark: SparkSession, root: str) -> DataFrame:
     return cards.fulfilment_by_tier(card_rows(spark, root))
 
 
+def confidence_tier_separation(spark: SparkSession, root: str) -> DataFrame:
+    return cards.tier_separation(evaluation(spark, root))
+
+
 def card_fulfilment_combinations(spark: SparkSession, root: str) -> DataFrame:
     return cards.fulfilment_combinations(evaluation(spark, root))
 
@@ -359,6 +371,7 @@ REPORTS = {
     "import_batch_summary": import_batch_summary,
     "engine_model_seen": engine_model_seen,
     "engine_label_conformance": engine_label_conformance,
+    "legacy_confidence_conformance": legacy_confidence_conformance,
     "btts_accuracy_by_engine": btts_accuracy_by_engine,
     "btts_accuracy_by_verdict": btts_accuracy_by_verdict,
     "btts_calibration_by_band": btts_calibration_by_band,
@@ -389,6 +402,7 @@ REPORTS = {
     "league_strength_win_rate_spread": league_strength_win_rate_spread,
     "league_rating_spread": league_rating_spread,
     "strength_confidence_by_label": strength_confidence_by_label,
+    "strength_tier_expectation": strength_tier_expectation,
     "strength_confidence_by_label_in_app": strength_confidence_by_label_in_app,
     "strength_confidence_by_label_and_gap": strength_confidence_by_label_and_gap,
     "strength_confidence_by_label_and_gap_in_app":
@@ -412,6 +426,7 @@ REPORTS = {
     "monthly_model_report": monthly_model_report,
     "confidence_fulfilment_by_tier": confidence_fulfilment_by_tier,
     "card_fulfilment_combinations": card_fulfilment_combinations,
+    "confidence_tier_separation": confidence_tier_separation,
     "league_card_tier_fulfilment": league_card_tier_fulfilment,
     "daily_card_fulfilment": daily_card_fulfilment,
     "card_rolling_7day": card_rolling_7day,

@@ -6,10 +6,10 @@ day's delivery can be checked against what the tracker exported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fixturelens.functions.measures import count_where, row_count
+from fixturelens.functions.measures import count_where, ratio_pct, row_count
 from fixturelens.functions.text import non_blank, vocab_lower
 
 
@@ -95,6 +95,42 @@ def engine_label_conformance(snapshots: DataFrame, registry: DataFrame) -> DataF
                      F.col("registry_version").asc_nulls_first()))
 
 
+# Source of the legacy single confidence label that the strength-gap engine
+# wrote, and its rule on abs(strength_difference): above 20 high, 11 to 20
+# medium, 10 or less low.
+LEGACY_GAP_SOURCE = "strength_gap_v2"
+LEGACY_HIGH_ABOVE, LEGACY_MEDIUM_ABOVE = 20, 10
+
+
+def legacy_gap_label(strength_difference: Column) -> Column:
+    gap = F.abs(strength_difference)
+    return (F.when(gap > LEGACY_HIGH_ABOVE, "high").when(gap > LEGACY_MEDIUM_ABOVE, "medium")
+            .when(gap.isNotNull(), "low"))
+
+
+def legacy_confidence_conformance(snapshots: DataFrame) -> DataFrame:
+    """Stored legacy labels of strength-gap rows against the gap rule.
+
+    Per normalised engine label and stored label: snapshot rows, rows with a
+    rating gap, rows whose label equals the rule's, and that share of the
+    rows with a gap.
+    """
+    source = vocab_lower(F.col("confidence_source")) == LEGACY_GAP_SOURCE
+    stored = vocab_lower(F.col("confidence"))
+    gap = F.abs(F.col("strength_difference"))
+    rule = legacy_gap_label(F.col("strength_difference"))
+    conforming = count_where(rule == stored)
+    return (snapshots.filter(source)
+            .groupBy(vocab_lower(F.col("prediction_engine_version")).alias("engine_label"),
+                     stored.alias("stored_label"))
+            .agg(row_count().alias("rows"), F.count(gap).alias("rows_with_gap"),
+                 conforming.alias("conforming"),
+                 ratio_pct(conforming, F.count(gap)).alias("conformance_pct"),
+                 F.min(gap).alias("min_gap"), F.max(gap).alias("max_gap"))
+            .orderBy(F.col("engine_label").asc_nulls_first(),
+                     F.col("stored_label").asc_nulls_first()))
+
+
 # Reference SQL (DuckDB) of each table above, over the raw history.
 DAILY_IMPORT_CHECK_SQL = """
 SELECT tracking_date, count(*) AS rows,
@@ -140,3 +176,21 @@ SELECT engine_label, registry_version, count(*) AS rows,
        coalesce(engine_label = lower(trim(registry_version)), false) AS matches
 FROM labelled GROUP BY engine_label, registry_version
 """
+
+LEGACY_CONFIDENCE_CONFORMANCE_SQL = """
+WITH rows AS (
+    SELECT lower(trim(prediction_engine_version)) AS engine_label,
+           lower(trim(confidence)) AS stored_label,
+           abs(strength_difference) AS gap,
+           CASE WHEN abs(strength_difference) > 20 THEN 'high'
+                WHEN abs(strength_difference) > 10 THEN 'medium'
+                WHEN strength_difference IS NOT NULL THEN 'low' END AS rule_label
+    FROM tracker_snapshots
+    WHERE lower(trim(confidence_source)) = 'strength_gap_v2')
+SELECT engine_label, stored_label, count(*) AS rows, count(gap) AS rows_with_gap,
+       count(*) FILTER (WHERE rule_label = stored_label) AS conforming,
+       round(100.0::DOUBLE * count(*) FILTER (WHERE rule_label = stored_label)
+             / nullif(count(gap), 0), 1) AS conformance_pct,
+       min(gap) AS min_gap, max(gap) AS max_gap
+FROM rows GROUP BY engine_label, stored_label
+"""

@@ -78,6 +78,9 @@ PAIRS = [
     ("import_batch_summary", loads.IMPORT_BATCH_SUMMARY_SQL),
     ("engine_model_seen", loads.ENGINE_MODEL_SEEN_SQL),
     ("engine_label_conformance", loads.ENGINE_LABEL_CONFORMANCE_SQL),
+    ("legacy_confidence_conformance", loads.LEGACY_CONFIDENCE_CONFORMANCE_SQL),
+    ("strength_tier_expectation", strength.TIER_EXPECTATION_SQL),
+    ("confidence_tier_separation", cards.TIER_SEPARATION_SQL),
 ]
 
 SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(scale_dir(s))]
