@@ -69,16 +69,19 @@ def max_id(history: DataFrame) -> int:
 
 
 def new_snapshot_rows(history: DataFrame, classified: DataFrame,
-                      base_id: int | None = None) -> DataFrame:
+                      base_id: int | None = None,
+                      applied: DataFrame | None = None) -> DataFrame:
     """Accepted lines of files not applied yet, as tracker rows with ids.
 
     ``classified`` is the output of ``sources.export.classify_lines``.  Each
     new row gets id = base_id + its rank by (received_at, file_name, line_no)
     among the new rows; base_id defaults to the history's largest id.
+    ``applied`` lists the deliveries already loaded (one row per file, as
+    ``applied_files``); by default it is taken from the history.
     """
     accepted = classified.filter(F.col("reject_reason").isNull())
-    fresh = accepted.join(applied_files(history),
-                          ["source_file_name", "imported_at"], "left_anti")
+    done = applied_files(history) if applied is None else applied
+    fresh = accepted.join(done, ["source_file_name", "imported_at"], "left_anti")
     base = max_id(history) if base_id is None else base_id
     numbered = number_rows(fresh)
     return numbered.withColumn("id", F.lit(base).cast("long") + F.col("row_number"))
@@ -90,29 +93,48 @@ def merge_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     return unique_snapshots(union)
 
 
-def refreshed_rows(evaluation: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """One derived row per fixture after new rows, without display names.
+# Evaluation columns kept per row; the folded group keys are recomputed
+# whenever rows are combined.
+ROW_COLUMNS = [c for c in EVALUATION_COLUMNS if c not in KEY_COLUMNS]
 
-    Only fixtures with new rows are re-ranked: their stored row and their
-    new rows compete under the latest-snapshot order.  Every other fixture
-    keeps its stored row.  This equals the latest rows of the merged history,
-    because the latest row of a fixture always survives the unique-snapshot
-    rule.  Fixture ids are matched null-safely, so a null fixture id stays
-    one group.
-    """
+
+def _touched(new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     new_latest = latest_per_fixture(new_rows.select(*SNAPSHOT_COLUMNS))
-    touched = new_latest.select(F.col("fixture_id").alias("_touched"))
-    columns = [c for c in EVALUATION_COLUMNS if c not in KEY_COLUMNS]
-    stored = evaluation.select(*columns)
-    match = stored["fixture_id"].eqNullSafe(touched["_touched"])
-    kept = stored.join(touched, match, "left_anti")
-    old_touched = (stored.join(touched, match, "left_semi")
+    return new_latest, new_latest.select(F.col("fixture_id").alias("_touched"))
+
+
+def rerank_touched(evaluation: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Derived latest rows of the fixtures that have new rows.
+
+    A touched fixture's stored row and its new rows compete under the
+    latest-snapshot order.  Fixture ids are matched null-safely, so a null
+    fixture id stays one group.
+    """
+    new_latest, touched = _touched(new_rows)
+    stored = evaluation.select(*ROW_COLUMNS)
+    old_touched = (stored.join(touched, stored["fixture_id"].eqNullSafe(touched["_touched"]),
+                               "left_semi")
                    .withColumns({"league_name": F.col("loaded_league_name"),
                                  "country": F.col("loaded_country")})
                    .select(*SNAPSHOT_COLUMNS))
     winners = derive(latest_per_fixture(old_touched.unionByName(new_latest.drop(
         "evaluation_snapshot_rank"))))
-    return kept.unionByName(winners.select(*columns))
+    return winners.select(*ROW_COLUMNS)
+
+
+def refreshed_rows(evaluation: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """One derived row per fixture after new rows, without display names.
+
+    Fixtures without new rows keep their stored row; touched fixtures get
+    ``rerank_touched``'s winner.  This equals the latest rows of the merged
+    history, because the latest row of a fixture always survives the
+    unique-snapshot rule.
+    """
+    _, touched = _touched(new_rows)
+    stored = evaluation.select(*ROW_COLUMNS)
+    kept = stored.join(touched, stored["fixture_id"].eqNullSafe(touched["_touched"]),
+                       "left_anti")
+    return kept.unionByName(rerank_touched(evaluation, new_rows))
 
 
 def refresh_evaluation(evaluation: DataFrame, new_rows: DataFrame) -> DataFrame:

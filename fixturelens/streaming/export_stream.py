@@ -6,33 +6,44 @@ oldest first and ``foreachBatch`` applies each micro-batch:
 
 1. validate the lines (``sources.export.classify_lines``) and store them;
 2. write the rejected lines with their reason to ``quarantine/``;
-3. number the accepted rows, continuing from the id high-water mark, and
-   append them to ``deltas/`` (the history is never rewritten);
+3. number the accepted rows of deliveries not applied yet, continuing from
+   the id high-water mark, append them to ``deltas/`` (the history is never
+   rewritten) and record the deliveries in ``applied/``;
 4. write per-batch load counts (as the daily import check) to ``counts/``;
-5. refresh the evaluation set from the new rows only and write it as a new
-   version below ``evaluation/``;
-6. commit: write the batch's ledger row.  The ledger names the current
-   evaluation version and the id high-water mark.
+5. re-rank only the fixtures the batch touched: their current evaluation
+   row competes with their new rows, and the winners go to
+   ``evaluation-delta/``;
+6. commit: write the batch's ledger row.
+
+The evaluation set is a base table plus the deltas of the batches committed
+after it: a fixture's current row is its row in the newest such delta, else
+its base row.  When those deltas hold more than ``compact_ratio`` times the
+base's rows, the batch folds them into a new base before it commits.  A
+batch therefore costs work in proportion to its own rows plus one scan of
+the current rows for its touched fixtures, never a rewrite of the whole set
+(except for the occasional fold).
 
 Every output of a batch lives under a folder named by its batch id and is
-written in overwrite mode, so a batch replayed after a failure (Spark
-re-runs the last uncommitted batch with the same id) replaces its own partial
-output; a batch already in the ledger is skipped.  Stream progress is kept in
-the checkpoint folder, so a restart resumes with the files not yet applied.
+written in overwrite mode, so a batch replayed after a failure (Spark re-runs
+the last uncommitted batch with the same id) replaces its own partial output;
+a batch already in the ledger is skipped.  Readers only look at batches up
+to the last committed one.  Stream progress is kept in the checkpoint
+folder, so a restart resumes with the files not yet applied.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fixturelens.operators import evaluation as ev
 from fixturelens.operators import merge
-from fixturelens.operators.snapshots import latest_per_fixture, unique_snapshots
+from fixturelens.operators.snapshots import (first_per_group, latest_per_fixture,
+                                             unique_snapshots)
 from fixturelens.plans.loads import daily_import_check
 from fixturelens.schema import EXPORT_LINES_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from fixturelens.sources import export
@@ -43,16 +54,30 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("accepted", T.LongType()),
     T.StructField("rejected", T.LongType()),
     T.StructField("last_id", T.LongType()),
-    T.StructField("evaluation_path", T.StringType()),
+    T.StructField("base_path", T.StringType()),
+    T.StructField("base_batch", T.LongType()),
+    T.StructField("base_rows", T.LongType()),
+    T.StructField("delta_rows", T.LongType()),
 ])
 
+APPLIED_SCHEMA = T.StructType([
+    T.StructField("source_file_name", T.StringType()),
+    T.StructField("imported_at", T.TimestampType()),
+])
+
+BATCH_FIELD = T.StructField("batch_id", T.LongType())
+
+# Fold the evaluation deltas into a new base once they hold more rows than
+# this share of the base.
+COMPACT_RATIO = 0.25
+
 
 @dataclass(frozen=True)
 class ImportState:
     """Folders of one continuous import (all on shared storage).
 
     ``history`` is the snapshot table the import starts from; ``state`` holds
-    the deltas, quarantine, counts, evaluation versions and the ledger.
+    the deltas, quarantine, counts, evaluation base and deltas, and the ledger.
     """
 
     history: str
@@ -62,6 +87,15 @@ class ImportState:
         return "/".join([self.state.rstrip("/"), *parts])
 
 
+@dataclass(frozen=True)
+class EvaluationView:
+    """Which tables make up the evaluation set: a base and the batches after it."""
+
+    base_path: str
+    base_batch: int
+    last_batch: int
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -71,40 +105,93 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def _history(spark: SparkSession, state: ImportState) -> DataFrame:
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(state.history)
+
+
 def ledger(spark: SparkSession, state: ImportState) -> DataFrame:
     """Committed batches, one row each."""
     return _read_or_empty(spark, state.path("ledger"), LEDGER_SCHEMA)
 
 
-def _last_commit(spark: SparkSession, state: ImportState):
+def _last_commit(spark: SparkSession, state: ImportState) -> Row | None:
     return (ledger(spark, state).orderBy(F.col("batch_id").desc()).limit(1)
             .collect() or [None])[0]
 
 
-def base_evaluation_path(state: ImportState) -> str:
-    return state.path("evaluation", "base")
+def initial_base_path(state: ImportState) -> str:
+    return state.path("evaluation-base", "initial")
+
+
+def ensure_started(spark: SparkSession, state: ImportState) -> None:
+    """Write the evaluation set and the delivery list of the starting history once."""
+    if not _exists(spark, initial_base_path(state) + "/_SUCCESS"):
+        ev.build_evaluation(spark, ev.derive(latest_per_fixture(_history(spark, state))),
+                            initial_base_path(state), mode="overwrite")
+    if not _exists(spark, state.path("applied-base", "_SUCCESS")):
+        (merge.applied_files(_history(spark, state))
+         .write.mode("overwrite").parquet(state.path("applied-base")))
+
+
+def committed_view(spark: SparkSession, state: ImportState,
+                   last: Row | None = None) -> EvaluationView:
+    """The evaluation tables as of the last committed batch."""
+    last = _last_commit(spark, state) if last is None else last
+    if last is None:
+        return EvaluationView(initial_base_path(state), -1, -1)
+    return EvaluationView(last["base_path"], last["base_batch"], last["batch_id"])
+
 
+def _between(df: DataFrame, after: int, upto: int) -> DataFrame:
+    """Rows of batches after ``after`` up to ``upto`` (a partition filter)."""
+    return df.filter((F.col("batch_id") > after) & (F.col("batch_id") <= upto))
 
-def ensure_base_evaluation(spark: SparkSession, state: ImportState) -> None:
-    """Write the evaluation set of the starting history once."""
-    marker = state.path("evaluation", "base", "_SUCCESS")
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(marker)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        history = spark.read.schema(SNAPSHOT_SCHEMA).parquet(state.history)
-        ev.build_evaluation(spark, ev.derive(latest_per_fixture(history)),
-                            base_evaluation_path(state), mode="overwrite")
+
+def current_rows(spark: SparkSession, state: ImportState,
+                 view: EvaluationView) -> DataFrame:
+    """One evaluation row per fixture (without group keys) under ``view``.
+
+    The newest delta row of a fixture wins over older deltas and the base.
+    """
+    base = spark.read.parquet(view.base_path).select(*merge.ROW_COLUMNS)
+    delta_schema = T.StructType(base.schema.fields + [BATCH_FIELD])
+    deltas = _between(_read_or_empty(spark, state.path("evaluation-delta"), delta_schema),
+                      view.base_batch, view.last_batch)
+    newest = first_per_group(deltas, ["fixture_id"], [F.col("batch_id").desc()])
+    replaced = newest.select(F.col("fixture_id").alias("_replaced"))
+    untouched = base.join(replaced, base["fixture_id"].eqNullSafe(replaced["_replaced"]),
+                          "left_anti")
+    return untouched.unionByName(newest.select(*merge.ROW_COLUMNS))
+
+
+def current_evaluation(spark: SparkSession, state: ImportState) -> DataFrame:
+    """The evaluation set as of the last committed batch."""
+    return ev.with_league_groups(current_rows(spark, state, committed_view(spark, state)))
+
+
+def applied_deliveries(spark: SparkSession, state: ImportState,
+                       view: EvaluationView) -> DataFrame:
+    """(source_file_name, imported_at) of every delivery loaded so far."""
+    base = spark.read.schema(APPLIED_SCHEMA).parquet(state.path("applied-base"))
+    batches = _between(_read_or_empty(spark, state.path("applied"),
+                                      T.StructType(APPLIED_SCHEMA.fields + [BATCH_FIELD])),
+                       -1, view.last_batch)
+    return base.unionByName(batches.select(*APPLIED_SCHEMA.fieldNames()))
 
 
 def loaded_rows(spark: SparkSession, state: ImportState) -> DataFrame:
     """Starting history plus the committed deltas, as loaded (not deduplicated)."""
-    history = spark.read.schema(SNAPSHOT_SCHEMA).parquet(state.history)
-    committed = ledger(spark, state).select("batch_id")
-    deltas = (_read_or_empty(spark, state.path("deltas"),
-                             T.StructType(SNAPSHOT_SCHEMA.fields
-                                          + [T.StructField("batch_id", T.LongType())]))
-              .join(F.broadcast(committed), "batch_id", "left_semi"))
-    return history.unionByName(deltas.select(*SNAPSHOT_COLUMNS))
+    view = committed_view(spark, state)
+    deltas = _between(
+        _read_or_empty(spark, state.path("deltas"),
+                       T.StructType(SNAPSHOT_SCHEMA.fields + [BATCH_FIELD])),
+        -1, view.last_batch)
+    return _history(spark, state).unionByName(deltas.select(*SNAPSHOT_COLUMNS))
 
 
 def merged_history(spark: SparkSession, state: ImportState) -> DataFrame:
@@ -112,41 +199,47 @@ def merged_history(spark: SparkSession, state: ImportState) -> DataFrame:
     return unique_snapshots(loaded_rows(spark, state))
 
 
-def current_evaluation(spark: SparkSession, state: ImportState) -> DataFrame:
-    """The evaluation version named by the last committed batch."""
-    last = _last_commit(spark, state)
-    path = last["evaluation_path"] if last else base_evaluation_path(state)
-    return spark.read.parquet(path)
-
-
 def apply_batch(spark: SparkSession, state: ImportState, lines: DataFrame,
-                batch_id: int) -> None:
+                batch_id: int, compact_ratio: float = COMPACT_RATIO) -> None:
     """Apply one micro-batch of export lines (see the module docstring)."""
     done = ledger(spark, state).filter(F.col("batch_id") == batch_id).limit(1).count()
     if done:
         return
+    last = _last_commit(spark, state)
+    view = committed_view(spark, state, last)
     batch = f"batch_id={batch_id}"
+
     classified_path = state.path("classified", batch)
     export.classify_lines(lines).write.mode("overwrite").parquet(classified_path)
     classified = spark.read.parquet(classified_path)
-
     export.quarantined_lines(classified).write.mode("overwrite").parquet(
         state.path("quarantine", batch))
 
-    last = _last_commit(spark, state)
-    base_id = last["last_id"] if last else merge.max_id(
-        spark.read.schema(SNAPSHOT_SCHEMA).parquet(state.history))
+    base_id = last["last_id"] if last else merge.max_id(_history(spark, state))
     delta_path = state.path("deltas", batch)
-    (merge.new_snapshot_rows(loaded_rows(spark, state), classified, base_id)
+    (merge.new_snapshot_rows(_history(spark, state), classified, base_id,
+                             applied=applied_deliveries(spark, state, view))
      .select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(delta_path))
     new_rows = spark.read.schema(SNAPSHOT_SCHEMA).parquet(delta_path)
-
+    (new_rows.select(*APPLIED_SCHEMA.fieldNames()).distinct()
+     .write.mode("overwrite").parquet(state.path("applied", batch)))
     daily_import_check(new_rows).write.mode("overwrite").parquet(state.path("counts", batch))
 
-    previous = current_evaluation(spark, state)
-    evaluation_path = state.path("evaluation", batch)
-    ev.build_evaluation(spark, merge.refreshed_rows(previous, new_rows), evaluation_path,
-                        mode="overwrite")
+    eval_delta_path = state.path("evaluation-delta", batch)
+    (merge.rerank_touched(current_rows(spark, state, view), new_rows)
+     .write.mode("overwrite").parquet(eval_delta_path))
+    added_rows = spark.read.parquet(eval_delta_path).count()
+
+    base_path, base_batch = view.base_path, view.base_batch
+    base_rows = last["base_rows"] if last else spark.read.parquet(base_path).count()
+    delta_rows = (last["delta_rows"] if last else 0) + added_rows
+    if delta_rows > compact_ratio * max(base_rows, 1):
+        folded = state.path("evaluation-base", f"batch-{batch_id}")
+        after = EvaluationView(base_path, base_batch, batch_id)
+        ev.build_evaluation(spark, current_rows(spark, state, after), folded,
+                            mode="overwrite")
+        base_path, base_batch = folded, batch_id
+        base_rows, delta_rows = spark.read.parquet(folded).count(), 0
 
     stats = classified.agg(
         F.count_distinct("file_name").alias("files"),
@@ -154,25 +247,28 @@ def apply_batch(spark: SparkSession, state: ImportState, lines: DataFrame,
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")).first()
     added = new_rows.agg(F.max("id")).first()[0]
     row = (batch_id, stats["files"], stats["accepted"], stats["rejected"],
-           int(added) if added is not None else int(base_id), evaluation_path)
+           int(added) if added is not None else int(base_id),
+           base_path, base_batch, base_rows, delta_rows)
     (spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1)
      .write.mode("overwrite").parquet(state.path("ledger", batch)))
 
 
 def start_export_import(spark: SparkSession, landing: str, state: ImportState,
                         checkpoint: str, files_per_batch: int = 1,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        compact_ratio: float = COMPACT_RATIO) -> StreamingQuery:
     """Start the continuous import of files landing in ``landing``.
 
     With ``available_now`` the stream applies every file present and stops;
     otherwise it keeps polling.  ``checkpoint`` holds the stream's progress.
     """
-    ensure_base_evaluation(spark, state)
+    ensure_started(spark, state)
     stream = (spark.readStream.schema(EXPORT_LINES_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
     writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: apply_batch(spark, state, df, batch_id))
+              .foreachBatch(lambda df, batch_id: apply_batch(
+                  spark, state, df, batch_id, compact_ratio))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
