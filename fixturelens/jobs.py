@@ -9,6 +9,7 @@ by ``spark.checkpoint.dir``); load checks read the raw history directly.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -441,17 +442,25 @@ SUITE_SCHEMA = "report string, rows bigint, path string"
 
 
 def run_report_suite(spark: SparkSession, root: str, out_dir: str,
-                     run_date: str) -> DataFrame:
+                     run_date: str, parallel_reports: int = 8) -> DataFrame:
     """Write every report's result set to ``out_dir/run_date=<d>/<report>``.
 
-    The evaluation set is built once (first report) and read by all others.
-    Returns one row per report with its row count and folder.
+    The evaluation set is built once, first; the reports then run as
+    independent Spark jobs, ``parallel_reports`` at a time, so small report
+    jobs share the cluster instead of queueing behind each other.  Returns
+    one row per report with its row count and folder.
     """
-    written = []
-    for name, job in REPORTS.items():
-        path = f"{out_dir.rstrip('/')}/run_date={run_date}/{name}"
+    evaluation(spark, root)
+    base = f"{out_dir.rstrip('/')}/run_date={run_date}"
+
+    def write(item):
+        name, job = item
+        path = f"{base}/{name}"
         job(spark, root).write.mode("overwrite").parquet(path)
-        written.append((name, spark.read.parquet(path).count(), path))
+        return name, spark.read.parquet(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
+        written = list(pool.map(write, REPORTS.items()))
     return spark.createDataFrame(written, SUITE_SCHEMA)
 
 
