@@ -27,6 +27,10 @@ RESULT_SCORE_BANDS = [
 ]
 RESULT_SCORE_OTHER = "below 40"
 
+# Bands of the picked result's predicted probability: lower bound and label.
+PICK_PROBABILITY_BANDS = [(70, "70-100"), (60, "60-69"), (50, "50-59"), (40, "40-49")]
+PICK_PROBABILITY_OTHER = "below 40"
+
 # Rating gap bands on |strength_difference|: upper bound and label.
 GAP_BANDS = [
     (5, "01: Very close (0-5)"), (10, "02: Close (6-10)"),
@@ -72,6 +76,10 @@ def result_score_band(col: Column) -> Column:
     return at_least(col, RESULT_SCORE_BANDS, RESULT_SCORE_OTHER)
 
 
+def pick_probability_band(col: Column) -> Column:
+    return at_least(col, PICK_PROBABILITY_BANDS, PICK_PROBABILITY_OTHER)
+
+
 def gap_band(strength_difference: Column, short_label: bool = False) -> Column:
     other = GAP_OTHER_SHORT if short_label else GAP_OTHER
     return at_most(F.abs(strength_difference), GAP_BANDS, other)

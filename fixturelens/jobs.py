@@ -268,6 +268,10 @@ def result_pick_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return results.pick_accuracy(evaluation(spark, root))
 
 
+def result_calibration_by_band(spark: SparkSession, root: str) -> DataFrame:
+    return results.calibration_by_band(evaluation(spark, root))
+
+
 def league_result_pick_quality(spark: SparkSession, root: str) -> DataFrame:
     return results.league_pick_quality(evaluation(spark, root))
 
@@ -411,6 +415,7 @@ REPORTS = {
     "result_distribution": result_distribution,
     "result_pick_coverage": result_pick_coverage,
     "result_pick_accuracy": result_pick_accuracy,
+    "result_calibration_by_band": result_calibration_by_band,
     "league_result_pick_quality": league_result_pick_quality,
     "results_by_competition_type": results_by_competition_type,
     "result_confidence_by_label": result_confidence_by_label,

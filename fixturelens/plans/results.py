@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixturelens.functions.bands import result_score_band
+from fixturelens.functions.bands import pick_probability_band, result_score_band
 from fixturelens.functions.measures import (count_where, mean, pct_known, pct_where,
                                             ratio_pct, row_count)
 from fixturelens.functions.text import case_key
@@ -116,6 +116,27 @@ def confidence_by_score_band(e: DataFrame, app_only: bool = False) -> DataFrame:
             .orderBy(F.col("_lowest").desc()).drop("_lowest"))
 
 
+def calibration_by_band(e: DataFrame) -> DataFrame:
+    """Calibration of the result picks: predicted probability against hit rate.
+
+    Settled current-engine fixtures with a clear pick, banded by the picked
+    result's predicted probability (the greatest of the three).  The gap is
+    mean predicted probability minus the share of picks that came true, in
+    percentage points; positive means the model is over-confident.
+    """
+    picked = F.greatest("result_home", "result_draw", "result_away")
+    rows = (settled_current(e).filter(F.col("result_pick").isNotNull())
+            .withColumn("_p", picked))
+    hit = pct_where(F.col("result_correct") == 1, None)
+    return (rows.groupBy(pick_probability_band(F.col("_p")).alias("probability_band"))
+            .agg(row_count().alias("fixtures"),
+                 F.round(F.avg("_p"), 1).alias("avg_pick_probability"),
+                 F.round(hit, 1).alias("hit_rate_pct"),
+                 F.round(F.avg("_p") - hit, 1).alias("calibration_gap_pp"),
+                 F.min("_p").alias("_lowest"))
+            .orderBy(F.col("_lowest").desc()).drop("_lowest"))
+
+
 def league_away_pick_accuracy(e: DataFrame, min_picks: int = 3) -> DataFrame:
     """Per league: how often an away pick was right."""
     away = F.col("result_away")
@@ -242,3 +263,17 @@ FROM e WHERE """ + _SETTLED_V3 + """
   AND result_away > result_home AND result_away > result_draw
 GROUP BY league_name, country HAVING count(*) >= 3
 """
+
+CALIBRATION_BY_BAND_SQL = EVALUATION_SQL + """
+, picked AS (
+    SELECT greatest(result_home, result_draw, result_away) AS p, result_correct
+    FROM e WHERE """ + _SETTLED_V3 + """ AND result_pick IS NOT NULL)
+SELECT CASE WHEN p >= 70 THEN '70-100' WHEN p >= 60 THEN '60-69' WHEN p >= 50 THEN '50-59'
+            WHEN p >= 40 THEN '40-49' ELSE 'below 40' END AS probability_band,
+       count(*) AS fixtures, round(avg(p), 1) AS avg_pick_probability,
+       round(100.0::DOUBLE * count(*) FILTER (WHERE result_correct = 1) / count(*), 1)
+           AS hit_rate_pct,
+       round(avg(p) - 100.0::DOUBLE * count(*) FILTER (WHERE result_correct = 1)
+             / count(*), 1) AS calibration_gap_pp
+FROM picked GROUP BY 1
+"""

@@ -50,6 +50,7 @@ PAIRS = [
     ("result_distribution", results.DISTRIBUTION_SQL),
     ("result_pick_coverage", results.PICK_COVERAGE_SQL),
     ("result_pick_accuracy", results.PICK_ACCURACY_SQL),
+    ("result_calibration_by_band", results.CALIBRATION_BY_BAND_SQL),
     ("league_result_pick_quality", results.LEAGUE_PICK_QUALITY_SQL),
     ("results_by_competition_type", results.BY_COMPETITION_TYPE_SQL),
     ("result_confidence_by_label", results.CONFIDENCE_BY_LABEL_SQL),
