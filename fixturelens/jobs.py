@@ -84,6 +84,10 @@ def export_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return export.quarantined_lines(classified_export_lines(spark, root))
 
 
+def export_quarantine_by_file(spark: SparkSession, root: str) -> DataFrame:
+    return loads.quarantine_by_file(classified_export_lines(spark, root))
+
+
 def unique_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return unique_rows(read_snapshots(spark, root))
 
@@ -369,7 +373,8 @@ def league_recent_reliability(spark: SparkSession, root: str) -> DataFrame:
     return leagues.recent_reliability(evaluation(spark, root))
 
 
-# Every report over the evaluation set or the raw history, by output name.
+# Every report over the evaluation set, the raw history or the export lines,
+# by output name.
 REPORTS = {
     "daily_import_check": daily_import_check,
     "import_day_summary": import_day_summary,
@@ -377,6 +382,7 @@ REPORTS = {
     "engine_model_seen": engine_model_seen,
     "engine_label_conformance": engine_label_conformance,
     "legacy_confidence_conformance": legacy_confidence_conformance,
+    "export_quarantine_by_file": export_quarantine_by_file,
     "btts_accuracy_by_engine": btts_accuracy_by_engine,
     "btts_accuracy_by_verdict": btts_accuracy_by_verdict,
     "btts_calibration_by_band": btts_calibration_by_band,

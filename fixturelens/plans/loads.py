@@ -131,6 +131,29 @@ def legacy_confidence_conformance(snapshots: DataFrame) -> DataFrame:
                      F.col("stored_label").asc_nulls_first()))
 
 
+# Rejection reasons of the export import, in the order its checks apply.
+REJECT_REASONS = ["field_count", "missing_key", "bad_key", "bad_number"]
+
+
+def quarantine_by_file(classified: DataFrame) -> DataFrame:
+    """Per delivered export file: data lines, accepted, rejected by reason.
+
+    ``classified`` holds every non-blank data line with its rejection reason
+    (null = accepted), as the import writes it.  Files with the most rejected
+    lines come first, to decide which deliveries to request again.
+    """
+    reason = F.col("reject_reason")
+    return (classified.groupBy("file_name")
+            .agg(F.min("received_at").alias("received_at"),
+                 row_count().alias("data_lines"),
+                 count_where(reason.isNull()).alias("accepted"),
+                 count_where(reason.isNotNull()).alias("rejected"),
+                 *[count_where(reason == r).alias(r) for r in REJECT_REASONS])
+            .withColumn("rejected_pct",
+                        ratio_pct(F.col("rejected"), F.col("data_lines")))
+            .orderBy(F.col("rejected").desc(), "file_name"))
+
+
 # Reference SQL (DuckDB) of each table above, over the raw history.
 DAILY_IMPORT_CHECK_SQL = """
 SELECT tracking_date, count(*) AS rows,

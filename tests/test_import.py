@@ -176,3 +176,28 @@ def test_split_fields_matches_definition(spark):
     got = {r["i"]: r["f"] for r in df.select("i", split_fields(df["line"]).alias("f")).collect()}
     for i, line in enumerate(lines):
         assert got[i] == brute_force_fields(line), line
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_quarantine_by_file_matches_brute_force(spark, scale):
+    root = scale_dir(scale)
+    accepted, rejected = brute_force_import(root)
+    files = dict(duckdb.connect().execute(
+        f"SELECT line_id, file_name FROM read_parquet('{root}/export_lines.parquet')")
+        .fetchall())
+    want = {}
+    for line_id in list(accepted) + list(rejected):
+        counts = want.setdefault(files[line_id], {"data_lines": 0, "accepted": 0,
+                                                  "rejected": 0})
+        counts["data_lines"] += 1
+        if line_id in accepted:
+            counts["accepted"] += 1
+        else:
+            counts["rejected"] += 1
+            counts[rejected[line_id]] = counts.get(rejected[line_id], 0) + 1
+    got = {r["file_name"]: r.asDict() for r in jobs.export_quarantine_by_file(spark, root).collect()}
+    assert set(got) == set(want)
+    for name, counts in want.items():
+        for key in ("data_lines", "accepted", "rejected", "field_count", "missing_key",
+                    "bad_key", "bad_number"):
+            assert got[name][key] == counts.get(key, 0), (name, key)
