@@ -60,20 +60,35 @@ def by_competition_type(e: DataFrame) -> DataFrame:
     """Goals, BTTS rate and result mix per competition type.
 
     Types are grouped ignoring case and surrounding blanks and shown in their
-    least spelling.
+    least spelling.  Counts and sums are first hash-aggregated per (type,
+    spelling); only those few rows meet the string ``min``, which Spark can
+    only sort-aggregate.
     """
     rows = settled_current(e).filter(F.col("competition_type").isNotNull())
     goals = F.col("score_home") + F.col("score_away")
-    return (rows.groupBy(case_key(F.col("competition_type")).alias("_type"))
-            .agg(F.min("competition_type").alias("competition_type"),
-                 row_count().alias("fixtures"),
-                 mean(goals, 2).alias("avg_total_goals"),
-                 pct_known(F.col("btts_actual")).alias("btts_rate"),
-                 pct_where(result_is(HOME)).alias("home_win_rate"),
-                 pct_where(result_is(DRAW)).alias("draw_rate"),
-                 pct_where(result_is(AWAY)).alias("away_win_rate"))
-            .drop("_type")
-            .orderBy(F.col("fixtures").desc(), "competition_type"))
+    per_spelling = (rows.groupBy(case_key(F.col("competition_type")).alias("_type"),
+                                 "competition_type")
+                    .agg(row_count().alias("n"), F.sum(goals).alias("goals"),
+                         F.count(goals).alias("goals_n"),
+                         F.sum("btts_actual").alias("btts"),
+                         F.count("btts_actual").alias("btts_n"),
+                         count_where(result_is(HOME)).alias("home"),
+                         count_where(result_is(DRAW)).alias("draw"),
+                         count_where(result_is(AWAY)).alias("away")))
+    totals = per_spelling.groupBy("_type").agg(
+        F.min("competition_type").alias("competition_type"),
+        *[F.sum(c).alias(c) for c in ("n", "goals", "goals_n", "btts", "btts_n",
+                                      "home", "draw", "away")])
+    n = F.col("n")
+    return (totals.select(
+        "competition_type", n.alias("fixtures"),
+        F.round(F.try_divide(F.col("goals").cast("double"), F.col("goals_n")), 2)
+        .alias("avg_total_goals"),
+        ratio_pct(F.col("btts"), F.col("btts_n")).alias("btts_rate"),
+        ratio_pct(F.col("home"), n).alias("home_win_rate"),
+        ratio_pct(F.col("draw"), n).alias("draw_rate"),
+        ratio_pct(F.col("away"), n).alias("away_win_rate"))
+        .orderBy(F.col("fixtures").desc(), "competition_type"))
 
 
 def _picked_v1(e: DataFrame, app_only: bool) -> DataFrame:
