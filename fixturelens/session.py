@@ -9,6 +9,7 @@ gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 
@@ -83,8 +84,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(jvm_path, True)
 
 
-# Tables written once per application: (application id, key) -> path.
+# Tables written once per application: (application id, key) -> path.  The
+# lock makes concurrent callers (report jobs run from threads) wait for one
+# writer instead of writing the same table twice.
 _WRITTEN: dict[tuple[str, str], str] = {}
+_WRITTEN_LOCK = threading.RLock()
 
 
 def written_once(spark: SparkSession, key: str, name: str,
@@ -96,11 +100,12 @@ def written_once(spark: SparkSession, key: str, name: str,
     (and the plan) back to the sources it came from.
     """
     cache_key = (spark.sparkContext.applicationId, key)
-    path = _WRITTEN.get(cache_key)
-    if path is None:
-        path = new_scratch_path(spark, name)
-        write(path)
-        _WRITTEN[cache_key] = path
+    with _WRITTEN_LOCK:
+        path = _WRITTEN.get(cache_key)
+        if path is None:
+            path = new_scratch_path(spark, name)
+            write(path)
+            _WRITTEN[cache_key] = path
     return spark.read.parquet(path)
 
 
