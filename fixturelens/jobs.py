@@ -361,6 +361,10 @@ def league_decisions(spark: SparkSession, root: str) -> DataFrame:
     return leagues.decisions(evaluation(spark, root))
 
 
+def league_decisions_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return leagues.decisions_by_month(evaluation(spark, root))
+
+
 def league_reliability(spark: SparkSession, root: str) -> DataFrame:
     return leagues.reliability(evaluation(spark, root))
 
@@ -443,6 +447,7 @@ REPORTS = {
     "daily_card_fulfilment": daily_card_fulfilment,
     "card_rolling_7day": card_rolling_7day,
     "league_decisions": league_decisions,
+    "league_decisions_by_month": league_decisions_by_month,
     "league_reliability": league_reliability,
     "league_card_percentiles": league_card_percentiles,
     "league_recent_reliability": league_recent_reliability,

@@ -74,6 +74,7 @@ PAIRS = [
     ("league_recent_reliability", leagues.RECENT_RELIABILITY_SQL),
     ("league_card_percentiles", leagues.CARD_PERCENTILES_SQL),
     ("league_decisions", leagues.DECISIONS_SQL),
+    ("league_decisions_by_month", leagues.DECISIONS_BY_MONTH_SQL),
     ("daily_import_check", loads.DAILY_IMPORT_CHECK_SQL),
     ("import_day_summary", loads.IMPORT_DAY_SUMMARY_SQL),
     ("import_batch_summary", loads.IMPORT_BATCH_SUMMARY_SQL),
