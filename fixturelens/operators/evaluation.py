@@ -229,7 +229,7 @@ def forget_stored(spark: SparkSession, source_key: str) -> None:
     forget_written(spark, f"evaluation:{source_key}")
 
 
-# Reference SQL (DuckDB) of the evaluation set, written independently of the
+# SQL (DuckDB) stating the evaluation set, written independently of the
 # DataFrame code above: a WITH clause that defines ``e`` over the view
 # ``tracker_snapshots``.  Report SQL appends its SELECT to it.
 EVALUATION_SQL = """

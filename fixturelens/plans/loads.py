@@ -154,7 +154,7 @@ def quarantine_by_file(classified: DataFrame) -> DataFrame:
             .orderBy(F.col("rejected").desc(), "file_name"))
 
 
-# Reference SQL (DuckDB) of each table above, over the raw history.
+# SQL (DuckDB) stating the result of each table above, over the raw history.
 DAILY_IMPORT_CHECK_SQL = """
 SELECT tracking_date, count(*) AS rows,
        count(btts_confidence_label) AS with_btts_confidence,

@@ -167,7 +167,7 @@ def league_away_pick_accuracy(e: DataFrame, min_picks: int = 3) -> DataFrame:
                      F.col("away_predictions").desc(), *LEAGUE))
 
 
-# Reference SQL (DuckDB) of each table above, over the evaluation set ``e``.
+# SQL (DuckDB) stating the result of each table above, over the evaluation set ``e``.
 _SETTLED_V3 = "settled AND prediction_engine_version = 'v3.0'"
 
 DISTRIBUTION_SQL = EVALUATION_SQL + """

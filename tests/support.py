@@ -22,7 +22,7 @@ def scale_dir(name: str) -> str:
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run reference SQL in DuckDB over the tables of ``root`` (UTC)."""
+    """Run SQL in DuckDB over the tables of ``root`` (UTC)."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in TABLES:
@@ -55,7 +55,7 @@ def _sort_key(row):
 
 def compare(spark_df, names: list[str], rows: list[tuple], tol: float = 1e-6,
             ordered: bool = False) -> list[str]:
-    """Differences between a Spark frame and reference rows (empty = equal)."""
+    """Differences between a Spark frame and expected rows (empty = equal)."""
     problems = []
     columns = spark_df.columns
     if [c.lower() for c in columns] != [n.lower() for n in names]:

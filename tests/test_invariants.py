@@ -1,7 +1,7 @@
 """Invariants that hold for any tracker history (checked on sf0.01 and odd).
 
 They tie reports to each other and to the raw tables, independently of the
-reference SQL: one evaluation row per fixture, shares that add up, bounded
+per-report SQL: one evaluation row per fixture, shares that add up, bounded
 coverage and percentiles, all-leagues rows at least as large as in-app rows,
 and the unique-snapshot count law.
 """

@@ -1,4 +1,4 @@
-"""Every report against its independently written reference SQL (DuckDB)."""
+"""Every report against the independently written SQL that states its result (DuckDB)."""
 
 from __future__ import annotations
 
@@ -90,7 +90,7 @@ SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(scale_dir(s))]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_report_matches_reference_sql(spark, scale, name, sql):
+def test_report_matches_its_sql(spark, scale, name, sql):
     root = scale_dir(scale)
     names, rows = duck_rows(root, sql)
     problems = compare(getattr(jobs, name)(spark, root), names, rows)
