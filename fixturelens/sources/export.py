@@ -123,6 +123,11 @@ def file_headers(lines: DataFrame) -> DataFrame:
             .select("file_name", F.size("_header").alias("_header_fields"), *positions))
 
 
+def utc_day(ts: Column) -> Column:
+    """yyyyMMdd of the UTC calendar day of a timestamp, in any session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyyMMdd")
+
+
 def integer_value(text: Column, dtype: str = "int") -> Column:
     """The integer a field holds (blanks around it allowed), else null."""
     return F.when(F.trim(text).rlike(INTEGER_TEXT), F.trim(text).try_cast(dtype))
@@ -185,7 +190,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
               .when(any_bad_number, BAD_NUMBER))
     audit = {
         "prediction_engine_version": F.lit(IMPORT_ENGINE_VERSION),
-        "import_batch_id": F.date_format("received_at", "yyyyMMdd"),
+        "import_batch_id": utc_day(F.col("received_at")),
         "source_file_name": F.regexp_extract(F.col("file_name"), r"[^/]*$", 0),
         "imported_at": F.col("received_at"),
     }

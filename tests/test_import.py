@@ -201,3 +201,21 @@ def test_quarantine_by_file_matches_brute_force(spark, scale):
         for key in ("data_lines", "accepted", "rejected", "field_count", "missing_key",
                     "bad_key", "bad_number"):
             assert got[name][key] == counts.get(key, 0), (name, key)
+
+
+def test_batch_day_is_the_utc_day_in_any_session_time_zone(spark):
+    from datetime import timezone
+    from fixturelens.sources.export import utc_day
+    from pyspark.sql import functions as F
+    # 02:00 UTC is the previous day in New York; 20:00 UTC the next day in Tokyo.
+    instants = [datetime(2026, 5, 23, 2, 0, tzinfo=timezone.utc),
+                datetime(2026, 5, 23, 20, 0, tzinfo=timezone.utc)]
+    df = spark.createDataFrame([(int(t.timestamp()),) for t in instants], "s long")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            days = [r[0] for r in df.select(utc_day(F.timestamp_seconds("s"))).collect()]
+            assert days == ["20260523", "20260523"], tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
