@@ -201,11 +201,14 @@ def merged_history(spark: SparkSession, state: ImportState) -> DataFrame:
 
 def apply_batch(spark: SparkSession, state: ImportState, lines: DataFrame,
                 batch_id: int, compact_ratio: float = COMPACT_RATIO) -> None:
-    """Apply one micro-batch of export lines (see the module docstring)."""
-    done = ledger(spark, state).filter(F.col("batch_id") == batch_id).limit(1).count()
-    if done:
-        return
+    """Apply one micro-batch of export lines (see the module docstring).
+
+    Batches commit in order, so a batch id at or below the last committed
+    one was applied already and is skipped.
+    """
     last = _last_commit(spark, state)
+    if last is not None and last["batch_id"] >= batch_id:
+        return
     view = committed_view(spark, state, last)
     batch = f"batch_id={batch_id}"
 
@@ -228,7 +231,10 @@ def apply_batch(spark: SparkSession, state: ImportState, lines: DataFrame,
     eval_delta_path = state.path("evaluation-delta", batch)
     (merge.rerank_touched(current_rows(spark, state, view), new_rows)
      .write.mode("overwrite").parquet(eval_delta_path))
-    added_rows = spark.read.parquet(eval_delta_path).count()
+    # One winner row per touched fixture, and ids run on from base_id.
+    added = new_rows.agg(F.max("id").alias("last_id"),
+                         F.count_distinct("fixture_id").alias("touched")).first()
+    added_rows = added["touched"]
 
     base_path, base_batch = view.base_path, view.base_batch
     base_rows = last["base_rows"] if last else spark.read.parquet(base_path).count()
@@ -245,9 +251,8 @@ def apply_batch(spark: SparkSession, state: ImportState, lines: DataFrame,
         F.count_distinct("file_name").alias("files"),
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")).first()
-    added = new_rows.agg(F.max("id")).first()[0]
     row = (batch_id, stats["files"], stats["accepted"], stats["rejected"],
-           int(added) if added is not None else int(base_id),
+           int(added["last_id"]) if added["last_id"] is not None else int(base_id),
            base_path, base_batch, base_rows, delta_rows)
     (spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1)
      .write.mode("overwrite").parquet(state.path("ledger", batch)))
