@@ -18,7 +18,7 @@ from fixturelens.operators import evaluation as ev
 from fixturelens.operators import merge
 from fixturelens.operators.snapshots import unique_snapshots as unique_rows
 from fixturelens.plans import btts, cards, leagues, loads, results, strength
-from fixturelens.schema import AWAY, DRAW, HOME
+from fixturelens.schema import AWAY, DRAW, HOME, SNAPSHOT_SCHEMA
 from fixturelens.session import new_scratch_path, written_once
 from fixturelens.sources import export
 from fixturelens.sources.tables import (read_engine_versions, read_export_lines,
@@ -99,7 +99,15 @@ def new_export_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_export_into_tracker(spark: SparkSession, root: str) -> DataFrame:
-    return merge.merge_history(read_snapshots(spark, root), new_export_rows(spark, root))
+    """Merge the new export rows into the history and store the merged table.
+
+    The merged history is written as a new table version below the scratch
+    folder (the input history is left as it was) and returned.
+    """
+    merged = merge.merge_history(read_snapshots(spark, root), new_export_rows(spark, root))
+    path = new_scratch_path(spark, "tracker-snapshots")
+    merge.write_history(merged, path)
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
 
 
 def evaluation_latest(spark: SparkSession, root: str) -> DataFrame:

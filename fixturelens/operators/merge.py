@@ -93,6 +93,19 @@ def merge_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     return unique_snapshots(union)
 
 
+def write_history(history: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store a snapshot history as Parquet in tracker column order.
+
+    Rows are sorted within each task by tracking day and fixture, so the
+    row-group statistics let day-bounded reads (load checks, the next merge)
+    skip the rest.  No partition folders: one folder per day times every
+    writing task would leave millions of small files on a large history.
+    """
+    (history.select(*SNAPSHOT_COLUMNS)
+     .sortWithinPartitions("tracking_date", "fixture_id")
+     .write.mode(mode).parquet(path))
+
+
 # Evaluation columns kept per row; the folded group keys are recomputed
 # whenever rows are combined.
 ROW_COLUMNS = [c for c in EVALUATION_COLUMNS if c not in KEY_COLUMNS]
