@@ -317,6 +317,10 @@ def result_confidence_by_score_band_in_app(spark: SparkSession, root: str) -> Da
     return results.confidence_by_score_band(evaluation(spark, root), app_only=True)
 
 
+def league_result_calibration(spark: SparkSession, root: str) -> DataFrame:
+    return results.league_calibration(evaluation(spark, root))
+
+
 def league_away_pick_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return results.league_away_pick_accuracy(evaluation(spark, root))
 
@@ -444,6 +448,7 @@ REPORTS = {
     "result_confidence_by_score_band": result_confidence_by_score_band,
     "result_confidence_by_score_band_in_app": result_confidence_by_score_band_in_app,
     "league_away_pick_accuracy": league_away_pick_accuracy,
+    "league_result_calibration": league_result_calibration,
     "card_outcomes_long": card_outcomes_long,
     "engine_model_comparison": engine_model_comparison,
     "high_confidence_by_engine_card": high_confidence_by_engine_card,

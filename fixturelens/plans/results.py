@@ -152,6 +152,27 @@ def calibration_by_band(e: DataFrame) -> DataFrame:
             .orderBy(F.col("_lowest").desc()).drop("_lowest"))
 
 
+def league_calibration(e: DataFrame, min_picks: int = 5) -> DataFrame:
+    """Per league: calibration of the clear result picks.
+
+    Settled current-engine fixtures with a clear pick; mean predicted
+    probability of the picked result against the share of picks that came
+    true, for leagues with at least ``min_picks`` picks.  Most over-confident
+    leagues (largest positive gap) first.
+    """
+    picked = F.greatest("result_home", "result_draw", "result_away")
+    rows = (settled_current(e).filter(F.col("result_pick").isNotNull())
+            .withColumn("_p", picked))
+    hit = pct_where(F.col("result_correct") == 1, None)
+    return (rows.groupBy(*LEAGUE)
+            .agg(row_count().alias("picks"),
+                 F.round(F.avg("_p"), 1).alias("avg_pick_probability"),
+                 F.round(hit, 1).alias("hit_rate_pct"),
+                 F.round(F.avg("_p") - hit, 1).alias("calibration_gap_pp"))
+            .filter(F.col("picks") >= min_picks)
+            .orderBy(F.col("calibration_gap_pp").desc(), F.col("picks").desc(), *LEAGUE))
+
+
 def league_away_pick_accuracy(e: DataFrame, min_picks: int = 3) -> DataFrame:
     """Per league: how often an away pick was right."""
     away = F.col("result_away")
@@ -292,3 +313,16 @@ SELECT CASE WHEN p >= 70 THEN '70-100' WHEN p >= 60 THEN '60-69' WHEN p >= 50 TH
              / count(*), 1) AS calibration_gap_pp
 FROM picked GROUP BY 1
 """
+
+LEAGUE_CALIBRATION_SQL = EVALUATION_SQL + """
+SELECT league_name, country, count(*) AS picks,
+       round(avg(greatest(result_home, result_draw, result_away)), 1)
+           AS avg_pick_probability,
+       round(100.0::DOUBLE * count(*) FILTER (WHERE result_correct = 1) / count(*), 1)
+           AS hit_rate_pct,
+       round(avg(greatest(result_home, result_draw, result_away))
+             - 100.0::DOUBLE * count(*) FILTER (WHERE result_correct = 1) / count(*), 1)
+           AS calibration_gap_pp
+FROM e WHERE """ + _SETTLED_V3 + """ AND result_pick IS NOT NULL
+GROUP BY league_name, country HAVING count(*) >= 5
+"""

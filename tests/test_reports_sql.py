@@ -61,6 +61,7 @@ PAIRS = [
     ("result_confidence_by_score_band", results.CONFIDENCE_BY_SCORE_BAND_SQL),
     ("result_confidence_by_score_band_in_app", results.CONFIDENCE_BY_SCORE_BAND_IN_APP_SQL),
     ("league_away_pick_accuracy", results.LEAGUE_AWAY_PICK_ACCURACY_SQL),
+    ("league_result_calibration", results.LEAGUE_CALIBRATION_SQL),
     ("card_outcomes_long", cards.CARD_OUTCOMES_SQL),
     ("engine_model_comparison", cards.ENGINE_MODEL_COMPARISON_SQL),
     ("high_confidence_by_engine_card", cards.HIGH_CONFIDENCE_BY_ENGINE_CARD_SQL),
