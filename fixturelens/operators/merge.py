@@ -6,6 +6,8 @@
                         surrogate ids continuing the history's.
 * ``merge_history``     union with the history, then one row per
                         (fixture_id, tracking_date): the last one loaded.
+* ``merge_into_unique_history`` the same for a history that is already
+                        unique, re-deduplicating only the touched days.
 * ``refresh_evaluation`` bring the one-row-per-fixture evaluation set up to
                         date from the new rows only.
 
@@ -93,6 +95,25 @@ def merge_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     return unique_snapshots(union)
 
 
+def merge_into_unique_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """``merge_history`` for a history already unique per (fixture_id, tracking_date).
+
+    The unique key includes the tracking day, so only the days the new rows
+    touch can change: their history rows and the new rows are deduplicated
+    together, and every other row passes through without a shuffle.  A
+    history written by ``write_history`` after a merge is unique; a history
+    of unknown origin needs ``merge_history``.  The touched-day list holds at
+    most one row per calendar day in the new rows, so it is broadcast.
+    """
+    days = F.broadcast(new_rows.select("tracking_date")
+                       .filter(F.col("tracking_date").isNotNull()).distinct())
+    rows = history.select(*SNAPSHOT_COLUMNS)
+    touched = rows.join(days, "tracking_date", "left_semi").select(*SNAPSHOT_COLUMNS)
+    untouched = rows.join(days, "tracking_date", "left_anti").select(*SNAPSHOT_COLUMNS)
+    return untouched.unionByName(
+        unique_snapshots(touched.unionByName(new_rows.select(*SNAPSHOT_COLUMNS))))
+
+
 def write_history(history: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store a snapshot history as Parquet in tracker column order.
 

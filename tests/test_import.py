@@ -219,3 +219,22 @@ def test_batch_day_is_the_utc_day_in_any_session_time_zone(spark):
             assert days == ["20260523", "20260523"], tz
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_day_scoped_merge_equals_full_merge_on_a_unique_history(spark, scale):
+    import tempfile
+    from fixturelens.operators.snapshots import unique_snapshots
+    root = scale_dir(scale)
+    folder = tempfile.mkdtemp(prefix="day-merge-", dir="/tmp")
+    unique_snapshots(read_snapshots(spark, root)).write.parquet(f"{folder}/history")
+    jobs.new_export_rows(spark, root).write.parquet(f"{folder}/new")
+    history = spark.read.parquet(f"{folder}/history")
+    new_rows = spark.read.parquet(f"{folder}/new")
+    fast = merge.merge_into_unique_history(history, new_rows)
+    full = merge.merge_history(read_snapshots(spark, root), new_rows)
+    assert fast.count() == full.count()
+    assert fast.exceptAll(full).count() == 0 and full.exceptAll(fast).count() == 0
+    # Only the touched days and the new rows are shuffled by fixture.
+    plan = fast._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(fixture_id") == 1
