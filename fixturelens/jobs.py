@@ -31,6 +31,12 @@ def evaluation(spark: SparkSession, root: str) -> DataFrame:
                                 lambda: read_snapshots(spark, root))
 
 
+def evaluation_path(spark: SparkSession, root: str) -> str:
+    """Where the stored evaluation set of ``root``'s history lives (built if needed)."""
+    return ev.stored_evaluation_path(spark, table_path(root, "tracker_snapshots"),
+                                     lambda: read_snapshots(spark, root))
+
+
 def card_rows(spark: SparkSession, root: str) -> DataFrame:
     return cards.card_outcomes(evaluation(spark, root))
 

@@ -32,7 +32,7 @@ from fixturelens.functions.text import fold_key, vocab_lower, vocab_upper
 from fixturelens.operators.snapshots import latest_per_fixture
 from fixturelens.schema import AWAY, DRAW, HOME, SNAPSHOT_COLUMNS
 from fixturelens.session import (forget_written, new_scratch_path, remove_own_folder,
-                                 written_once)
+                                 written_once, written_path)
 
 LOWERED_COLUMNS = [
     "confidence", "confidence_source",
@@ -224,6 +224,13 @@ def stored_evaluation(spark: SparkSession, source_key: str,
     return written_once(spark, f"evaluation:{source_key}", "evaluation", write)
 
 
+def stored_evaluation_path(spark: SparkSession, source_key: str,
+                           snapshots_factory) -> str:
+    """Path of the stored evaluation set of one snapshot source (built if needed)."""
+    stored_evaluation(spark, source_key, snapshots_factory)
+    return written_path(spark, f"evaluation:{source_key}")
+
+
 def forget_stored(spark: SparkSession, source_key: str) -> None:
     """Make the next call rebuild the set."""
     forget_written(spark, f"evaluation:{source_key}")

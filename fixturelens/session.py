@@ -112,3 +112,9 @@ def written_once(spark: SparkSession, key: str, name: str,
 def forget_written(spark: SparkSession, key: str) -> None:
     """Make the next ``written_once`` call for ``key`` write a new table."""
     _WRITTEN.pop((spark.sparkContext.applicationId, key), None)
+
+
+def written_path(spark: SparkSession, key: str) -> str | None:
+    """Path of the table ``written_once`` wrote for ``key`` in this application."""
+    with _WRITTEN_LOCK:
+        return _WRITTEN.get((spark.sparkContext.applicationId, key))

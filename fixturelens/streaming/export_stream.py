@@ -78,10 +78,14 @@ class ImportState:
 
     ``history`` is the snapshot table the import starts from; ``state`` holds
     the deltas, quarantine, counts, evaluation base and deltas, and the ledger.
+    ``initial_evaluation`` may name an evaluation table already built from
+    ``history`` (on shared storage); the import then starts from it instead
+    of building its own.
     """
 
     history: str
     state: str
+    initial_evaluation: str | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.state.rstrip("/"), *parts])
@@ -125,12 +129,13 @@ def _last_commit(spark: SparkSession, state: ImportState) -> Row | None:
 
 
 def initial_base_path(state: ImportState) -> str:
-    return state.path("evaluation-base", "initial")
+    return state.initial_evaluation or state.path("evaluation-base", "initial")
 
 
 def ensure_started(spark: SparkSession, state: ImportState) -> None:
     """Write the evaluation set and the delivery list of the starting history once."""
-    if not _exists(spark, initial_base_path(state) + "/_SUCCESS"):
+    if state.initial_evaluation is None and not _exists(
+            spark, initial_base_path(state) + "/_SUCCESS"):
         ev.build_evaluation(spark, ev.derive(latest_per_fixture(_history(spark, state))),
                             initial_base_path(state), mode="overwrite")
     if not _exists(spark, state.path("applied-base", "_SUCCESS")):
