@@ -73,11 +73,12 @@ def engine_label_conformance(spark: SparkSession, root: str) -> DataFrame:
 def classified_export_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every data line of ``root``'s export files, typed and checked.
 
-    Parsed once per run and written below the scratch folder; the import,
-    the quarantine and the merges all read that table.
+    Parsed once per run and written below the scratch folder as accepted
+    rows and a quarantine (``status`` folders); the import, the quarantine
+    and the merges all read that table.
     """
     def write(path: str) -> None:
-        export.classify_lines(read_export_lines(spark, root)).write.parquet(path)
+        export.write_classified(export.classify_lines(read_export_lines(spark, root)), path)
     return written_once(spark, f"classified:{table_path(root, 'export_lines')}",
                         "classified-lines", write)
 

@@ -82,6 +82,8 @@ def new_snapshot_rows(history: DataFrame, classified: DataFrame,
     ``applied_files``); by default it is taken from the history.
     """
     accepted = classified.filter(F.col("reject_reason").isNull())
+    if "status" in classified.columns:
+        accepted = accepted.filter(F.col("status") == "accepted")
     done = applied_files(history) if applied is None else applied
     fresh = accepted.join(done, ["source_file_name", "imported_at"], "left_anti")
     base = max_id(history) if base_id is None else base_id

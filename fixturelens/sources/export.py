@@ -199,13 +199,34 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                         reason.alias("reject_reason"))
 
 
+# Status folders of a stored classification: accepted rows and quarantine.
+ACCEPTED, REJECTED = "accepted", "rejected"
+
+
+def write_classified(classified: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store classified lines in two folders, ``status=accepted`` and
+    ``status=rejected`` (the quarantine), in one write.
+
+    Readers filtering on ``status`` then open only their half.
+    """
+    status = F.when(F.col("reject_reason").isNull(), ACCEPTED).otherwise(REJECTED)
+    classified.withColumn("status", status).write.mode(mode).partitionBy("status").parquet(path)
+
+
+def _only(classified: DataFrame, status: str) -> DataFrame:
+    if "status" in classified.columns:
+        return classified.filter(F.col("status") == status)
+    return classified
+
+
 def accepted_rows(classified: DataFrame) -> DataFrame:
     """Accepted lines as typed snapshot rows (without the surrogate id)."""
-    return classified.filter(F.col("reject_reason").isNull()).select(*IMPORT_COLUMNS)
+    return (_only(classified, ACCEPTED).filter(F.col("reject_reason").isNull())
+            .select(*IMPORT_COLUMNS))
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
     """Rejected lines with the first failing check."""
-    return (classified.filter(F.col("reject_reason").isNotNull())
+    return (_only(classified, REJECTED).filter(F.col("reject_reason").isNotNull())
             .select("line_id", "file_name", "line_no",
                     F.col("reject_reason").alias("reason")))

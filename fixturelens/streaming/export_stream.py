@@ -218,7 +218,7 @@ def apply_batch(spark: SparkSession, state: ImportState, lines: DataFrame,
     batch = f"batch_id={batch_id}"
 
     classified_path = state.path("classified", batch)
-    export.classify_lines(lines).write.mode("overwrite").parquet(classified_path)
+    export.write_classified(export.classify_lines(lines), classified_path, mode="overwrite")
     classified = spark.read.parquet(classified_path)
     export.quarantined_lines(classified).write.mode("overwrite").parquet(
         state.path("quarantine", batch))
