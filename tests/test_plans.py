@@ -58,3 +58,13 @@ def test_current_engine_report_pushes_filters_and_prunes_columns(spark):
     assert "EqualTo(settled,true)" in pushed
     read_schema = next(line for line in text.splitlines() if line.startswith("ReadSchema"))
     assert read_schema.count(":") <= 8, read_schema
+
+
+@pytest.mark.parametrize("name,status", [("import_export_files", "accepted"),
+                                         ("export_line_quarantine", "rejected")])
+def test_import_reads_only_its_status_folder(spark, name, status):
+    df = getattr(jobs, name)(spark, ROOT)
+    text = spark.sparkContext._jvm.PythonSQLUtils.explainString(
+        df._jdf.queryExecution(), "formatted")
+    filters = next(line for line in text.splitlines() if line.startswith("PartitionFilters"))
+    assert "(status#" in filters and f"= {status})" in filters, filters
