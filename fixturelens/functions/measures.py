@@ -39,7 +39,7 @@ def pct_known(x: Column, digits: int | None = 1) -> Column:
 
 def pct_of_rows(x: Column, digits: int | None = 1) -> Column:
     """100 x sum / all rows: a null outcome counts as a miss."""
-    return ratio_pct(F.sum(x), F.count(F.lit(1)), digits)
+    return ratio_pct(F.coalesce(F.sum(x), F.lit(0)), F.count(F.lit(1)), digits)
 
 
 def pct_where(cond: Column, digits: int | None = 1) -> Column:

@@ -3,8 +3,9 @@
 League and country names arrive in several spellings of the same value
 (upper case, a trailing blank, missing accents).  Groups compare them on a
 folded key: blanks trimmed, accents removed, lower case.  The accent table is
-built from Unicode decomposition of the Latin letters U+00C0..U+024F, so it
-runs as one JVM-side ``translate`` instead of a Python function.
+built from Unicode decomposition of the Latin letters U+00C0..U+024F and
+U+1E00..U+1EFF, so it runs as one JVM-side ``translate`` instead of a Python
+function; combining marks (U+0300..U+036F) are dropped.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 def _accent_table() -> tuple[str, str]:
     accented, base = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(code)
         decomposed = unicodedata.normalize("NFD", ch)
         head = decomposed[0]
@@ -29,11 +30,12 @@ def _accent_table() -> tuple[str, str]:
 
 
 ACCENTED_LETTERS, BASE_LETTERS = _accent_table()
+COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
 
 
 def strip_accents(col: Column) -> Column:
     """Replace accented Latin letters by their base letter."""
-    return F.translate(col, ACCENTED_LETTERS, BASE_LETTERS)
+    return F.translate(col, ACCENTED_LETTERS + COMBINING_MARKS, BASE_LETTERS)
 
 
 def fold_key(col: Column) -> Column:

@@ -19,7 +19,7 @@ from fixturelens.operators import merge
 from fixturelens.operators.snapshots import unique_snapshots as unique_rows
 from fixturelens.plans import btts, cards, leagues, loads, results, strength
 from fixturelens.schema import AWAY, DRAW, HOME, SNAPSHOT_SCHEMA
-from fixturelens.session import new_scratch_path, written_once
+from fixturelens.session import new_scratch_path, source_version, written_once
 from fixturelens.sources import export
 from fixturelens.sources.tables import (read_engine_versions, read_export_lines,
                                         read_snapshots, table_path)
@@ -27,14 +27,14 @@ from fixturelens.sources.tables import (read_engine_versions, read_export_lines,
 
 def evaluation(spark: SparkSession, root: str) -> DataFrame:
     """The stored evaluation set of ``root``'s snapshot history."""
-    return ev.stored_evaluation(spark, table_path(root, "tracker_snapshots"),
-                                lambda: read_snapshots(spark, root))
+    source = source_version(spark, table_path(root, "tracker_snapshots"))
+    return ev.stored_evaluation(spark, source, lambda: read_snapshots(spark, root))
 
 
 def evaluation_path(spark: SparkSession, root: str) -> str:
     """Where the stored evaluation set of ``root``'s history lives (built if needed)."""
-    return ev.stored_evaluation_path(spark, table_path(root, "tracker_snapshots"),
-                                     lambda: read_snapshots(spark, root))
+    source = source_version(spark, table_path(root, "tracker_snapshots"))
+    return ev.stored_evaluation_path(spark, source, lambda: read_snapshots(spark, root))
 
 
 def card_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -79,8 +79,8 @@ def classified_export_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     def write(path: str) -> None:
         export.write_classified(export.classify_lines(read_export_lines(spark, root)), path)
-    return written_once(spark, f"classified:{table_path(root, 'export_lines')}",
-                        "classified-lines", write)
+    source = source_version(spark, table_path(root, "export_lines"))
+    return written_once(spark, f"classified:{source}", "classified-lines", write)
 
 
 def import_export_files(spark: SparkSession, root: str) -> DataFrame:

@@ -11,9 +11,10 @@
 * ``refresh_evaluation`` bring the one-row-per-fixture evaluation set up to
                         date from the new rows only.
 
-Re-running a merge with the same files changes nothing: a file whose
-(source_file_name, imported_at) is already in the history is skipped, and the
-rows of a file that a later delivery replaced are replaced again.
+Re-running a merge with the same files changes nothing.  The history holds only
+the last part of a file's path, so a delivery counts as loaded by its rows: if
+the history has one of them from that file and time, or if it holds every one of
+their fixtures and days from that time or later.
 """
 
 from __future__ import annotations
@@ -64,6 +65,23 @@ def applied_files(history: DataFrame) -> DataFrame:
             .select("source_file_name", "imported_at").distinct())
 
 
+def loaded_deliveries(history: DataFrame, accepted: DataFrame) -> DataFrame:
+    """(file_name, imported_at) of the deliveries in ``accepted`` already in the history."""
+    keys = ["fixture_id", "tracking_date"]
+    rows = accepted.select("file_name", "source_file_name", "imported_at", *keys)
+    held = (history.select(*keys, F.col("source_file_name").alias("_file"),
+                           F.col("imported_at").alias("_time"))
+            .join(rows.select(*keys).distinct(), keys, "left_semi"))
+    own = F.coalesce((F.col("_file") == F.col("source_file_name"))
+                     & (F.col("_time") == F.col("imported_at")), F.lit(False))
+    per_row = rows.join(held, keys, "left").groupBy("file_name", "imported_at", *keys).agg(
+        F.max(own).alias("own"),
+        F.max(F.coalesce(F.col("_time") >= F.col("imported_at"), F.lit(False))).alias("covered"))
+    return (per_row.groupBy("file_name", "imported_at")
+            .agg(F.max("own").alias("own"), F.min("covered").alias("covered"))
+            .where("own or covered").select("file_name", "imported_at"))
+
+
 def max_id(history: DataFrame) -> int:
     """Largest surrogate id of the history (0 when empty); one value."""
     value = history.agg(F.max("id")).first()[0]
@@ -79,13 +97,16 @@ def new_snapshot_rows(history: DataFrame, classified: DataFrame,
     new row gets id = base_id + its rank by (received_at, file_name, line_no)
     among the new rows; base_id defaults to the history's largest id.
     ``applied`` lists the deliveries already loaded (one row per file, as
-    ``applied_files``); by default it is taken from the history.
+    ``applied_files``); by default ``loaded_deliveries`` finds them.
     """
     accepted = classified.filter(F.col("reject_reason").isNull())
     if "status" in classified.columns:
         accepted = accepted.filter(F.col("status") == "accepted")
-    done = applied_files(history) if applied is None else applied
-    fresh = accepted.join(done, ["source_file_name", "imported_at"], "left_anti")
+    if applied is None:
+        fresh = accepted.join(loaded_deliveries(history, accepted),
+                              ["file_name", "imported_at"], "left_anti")
+    else:
+        fresh = accepted.join(applied, ["source_file_name", "imported_at"], "left_anti")
     base = max_id(history) if base_id is None else base_id
     numbered = number_rows(fresh)
     return numbered.withColumn("id", F.lit(base).cast("long") + F.col("row_number"))

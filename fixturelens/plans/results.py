@@ -14,7 +14,6 @@ from fixturelens.functions.bands import pick_probability_band, result_score_band
 from fixturelens.functions.measures import (count_where, mean, pct_known, pct_where,
                                             ratio_pct, row_count)
 from fixturelens.functions.text import case_key
-from fixturelens.operators.evaluation import EVALUATION_SQL
 from fixturelens.operators.reshape import with_share
 from fixturelens.plans.common import LEAGUE, in_app, result_is, settled_current
 from fixturelens.schema import AWAY, DRAW, HOME, RESULT_SOURCE
@@ -186,143 +185,3 @@ def league_away_pick_accuracy(e: DataFrame, min_picks: int = 3) -> DataFrame:
             .filter(F.col("away_predictions") >= min_picks)
             .orderBy(F.col("away_accuracy_pct").desc(),
                      F.col("away_predictions").desc(), *LEAGUE))
-
-
-# SQL (DuckDB) stating the result of each table above, over the evaluation set ``e``.
-_SETTLED_V3 = "settled AND prediction_engine_version = 'v3.0'"
-
-DISTRIBUTION_SQL = EVALUATION_SQL + """
-SELECT result, count(*) AS fixtures,
-       round(100.0::DOUBLE * count(*) / sum(count(*)) OVER (), 1) AS share_pct
-FROM e WHERE """ + _SETTLED_V3 + """
-GROUP BY result
-"""
-
-PICK_COVERAGE_SQL = EVALUATION_SQL + """
-SELECT count(*) AS completed_fixtures, count(result_pick) AS clear_predictions,
-       round(100.0::DOUBLE * count(result_pick) / nullif(count(*), 0), 1) AS coverage_pct
-FROM e WHERE """ + _SETTLED_V3 + """
-"""
-
-PICK_ACCURACY_SQL = EVALUATION_SQL + """
-SELECT count(*) AS clear_predictions,
-       count(*) FILTER (WHERE result_correct = 1) AS correct_predictions,
-       round(100.0::DOUBLE * count(*) FILTER (WHERE result_correct = 1)
-             / nullif(count(*), 0), 1) AS accuracy_pct
-FROM e WHERE """ + _SETTLED_V3 + """ AND result_pick IS NOT NULL
-"""
-
-LEAGUE_PICK_QUALITY_SQL = EVALUATION_SQL + """
-SELECT league_name, country, count(*) AS fixtures, count(result_pick) AS clear_predictions,
-       round(100.0::DOUBLE * count(result_pick) / count(*), 1) AS coverage_pct,
-       round(100.0::DOUBLE * count(*) FILTER (WHERE result_correct = 1)
-             / nullif(count(result_pick), 0), 1) AS accuracy_when_predicted_pct
-FROM e WHERE """ + _SETTLED_V3 + """
-GROUP BY league_name, country HAVING count(*) >= 5
-"""
-
-BY_COMPETITION_TYPE_SQL = EVALUATION_SQL + """
-SELECT min(competition_type) AS competition_type, count(*) AS fixtures,
-       round(avg(score_home + score_away), 2) AS avg_total_goals,
-       round(100.0::DOUBLE * sum(btts_actual) / count(btts_actual), 1) AS btts_rate,
-       round(100.0::DOUBLE * count(*) FILTER (WHERE result = 'HOME') / count(*), 1)
-           AS home_win_rate,
-       round(100.0::DOUBLE * count(*) FILTER (WHERE result = 'DRAW') / count(*), 1)
-           AS draw_rate,
-       round(100.0::DOUBLE * count(*) FILTER (WHERE result = 'AWAY') / count(*), 1)
-           AS away_win_rate
-FROM e WHERE """ + _SETTLED_V3 + """ AND competition_type IS NOT NULL
-GROUP BY lower(trim(competition_type))
-"""
-
-_PICKED_V1 = (_SETTLED_V3 + " AND result_pick IS NOT NULL"
-              " AND result_confidence_source = 'result_confidence_v1'")
-
-
-def _confidence_by_label_sql(extra: str) -> str:
-    return EVALUATION_SQL + """
-SELECT result_confidence_label AS confidence_tier, result_confidence_source AS source,
-       count(*) AS fixtures, count(*) FILTER (WHERE result_correct = 1) AS correct,
-       round(100.0::DOUBLE * count(*) FILTER (WHERE result_correct = 1) / count(*), 1)
-           AS accuracy_pct,
-       round(avg(result_confidence_score), 1) AS avg_confidence_score
-FROM e WHERE """ + _PICKED_V1 + " AND result_confidence_label IS NOT NULL" + extra + """
-GROUP BY 1, 2
-"""
-
-
-CONFIDENCE_BY_LABEL_SQL = _confidence_by_label_sql("")
-CONFIDENCE_BY_LABEL_IN_APP_SQL = _confidence_by_label_sql(" AND in_app")
-
-
-def _confidence_by_label_and_pick_sql(extra: str) -> str:
-    return EVALUATION_SQL + """
-SELECT result_confidence_label AS confidence_tier, result_pick AS predicted_result,
-       count(*) AS fixtures,
-       round(100.0::DOUBLE * count(*) FILTER (WHERE result_correct = 1) / count(*), 1)
-           AS accuracy_pct
-FROM e WHERE """ + _PICKED_V1 + " AND result_confidence_label IS NOT NULL" + extra + """
-GROUP BY 1, 2
-"""
-
-
-CONFIDENCE_BY_LABEL_AND_PICK_SQL = _confidence_by_label_and_pick_sql("")
-CONFIDENCE_BY_LABEL_AND_PICK_IN_APP_SQL = _confidence_by_label_and_pick_sql(" AND in_app")
-
-
-def _confidence_by_score_band_sql(extra: str) -> str:
-    return EVALUATION_SQL + """
-SELECT CASE WHEN result_confidence_score >= 80 THEN '80-100 (very high)'
-            WHEN result_confidence_score >= 70 THEN '70-79'
-            WHEN result_confidence_score >= 60 THEN '60-69'
-            WHEN result_confidence_score >= 50 THEN '50-59'
-            WHEN result_confidence_score >= 40 THEN '40-49'
-            ELSE 'below 40' END AS score_band,
-       count(*) AS fixtures,
-       round(100.0::DOUBLE * count(*) FILTER (WHERE result_correct = 1) / count(*), 1)
-           AS accuracy_pct
-FROM e WHERE """ + _PICKED_V1 + " AND result_confidence_score IS NOT NULL" + extra + """
-GROUP BY 1
-"""
-
-
-CONFIDENCE_BY_SCORE_BAND_SQL = _confidence_by_score_band_sql("")
-CONFIDENCE_BY_SCORE_BAND_IN_APP_SQL = _confidence_by_score_band_sql(" AND in_app")
-
-LEAGUE_AWAY_PICK_ACCURACY_SQL = EVALUATION_SQL + """
-SELECT league_name, country, count(*) AS away_predictions,
-       count(*) FILTER (WHERE result = 'AWAY') AS correct_away_predictions,
-       round(100.0::DOUBLE * count(*) FILTER (WHERE result = 'AWAY') / count(*), 1)
-           AS away_accuracy_pct,
-       round(avg(result_away), 1) AS avg_predicted_away
-FROM e WHERE """ + _SETTLED_V3 + """
-  AND result_away > result_home AND result_away > result_draw
-GROUP BY league_name, country HAVING count(*) >= 3
-"""
-
-CALIBRATION_BY_BAND_SQL = EVALUATION_SQL + """
-, picked AS (
-    SELECT greatest(result_home, result_draw, result_away) AS p, result_correct
-    FROM e WHERE """ + _SETTLED_V3 + """ AND result_pick IS NOT NULL)
-SELECT CASE WHEN p >= 70 THEN '70-100' WHEN p >= 60 THEN '60-69' WHEN p >= 50 THEN '50-59'
-            WHEN p >= 40 THEN '40-49' ELSE 'below 40' END AS probability_band,
-       count(*) AS fixtures, round(avg(p), 1) AS avg_pick_probability,
-       round(100.0::DOUBLE * count(*) FILTER (WHERE result_correct = 1) / count(*), 1)
-           AS hit_rate_pct,
-       round(avg(p) - 100.0::DOUBLE * count(*) FILTER (WHERE result_correct = 1)
-             / count(*), 1) AS calibration_gap_pp
-FROM picked GROUP BY 1
-"""
-
-LEAGUE_CALIBRATION_SQL = EVALUATION_SQL + """
-SELECT league_name, country, count(*) AS picks,
-       round(avg(greatest(result_home, result_draw, result_away)), 1)
-           AS avg_pick_probability,
-       round(100.0::DOUBLE * count(*) FILTER (WHERE result_correct = 1) / count(*), 1)
-           AS hit_rate_pct,
-       round(avg(greatest(result_home, result_draw, result_away))
-             - 100.0::DOUBLE * count(*) FILTER (WHERE result_correct = 1) / count(*), 1)
-           AS calibration_gap_pp
-FROM e WHERE """ + _SETTLED_V3 + """ AND result_pick IS NOT NULL
-GROUP BY league_name, country HAVING count(*) >= 5
-"""

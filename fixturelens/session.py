@@ -109,6 +109,19 @@ def written_once(spark: SparkSession, key: str, name: str,
     return spark.read.parquet(path)
 
 
+def source_version(spark: SparkSession, path: str) -> str:
+    """``path`` with its size, number of files and time of change.
+
+    Part of the key of tables built from a source, so that rows appended to
+    the source in the same session are seen.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    held = fs.getContentSummary(jvm_path)
+    changed = fs.getFileStatus(jvm_path).getModificationTime()
+    return f"{path}:{held.getLength()}:{held.getFileCount()}:{changed}"
+
+
 def forget_written(spark: SparkSession, key: str) -> None:
     """Make the next ``written_once`` call for ``key`` write a new table."""
     _WRITTEN.pop((spark.sparkContext.applicationId, key), None)

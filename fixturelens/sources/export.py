@@ -52,8 +52,9 @@ INTEGER_COLUMNS = [c for c in EXPORT_TARGET_COLUMNS
                    if isinstance(SNAPSHOT_TYPES[c], T.IntegerType)]
 
 # Output columns of the import: the line id, then the tracker columns without
-# the surrogate id.
-IMPORT_COLUMNS = ["line_id"] + [c for c in SNAPSHOT_COLUMNS if c != "id"]
+# the surrogate id; the overall confidence stands where the files have it.
+IMPORT_COLUMNS = ["line_id"] + [c for c in SNAPSHOT_COLUMNS if c not in ("id", "confidence")]
+IMPORT_COLUMNS.insert(IMPORT_COLUMNS.index("league_ranking_pct") + 1, "confidence")
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -98,11 +99,11 @@ def parse_export_date(text: Column) -> Column:
     'Sat May 23 2026 00:00:00 GMT+0100 (British Summer Time)' -> 2026-05-23;
     '2026-05-23' -> 2026-05-23; anything else -> null.
     """
-    js = r"^\s*[A-Za-z]{3},?\s+([A-Za-z]{3})\s+([0-9]{1,2})\s+([0-9]{4})"
+    js = r"^\s*[A-Za-z]{3},?\s+([A-Za-z]{3})\s+([0-9]{1,2})\s+([0-9]{4})(?![0-9])"
     month_day_year = F.concat_ws(" ", F.regexp_extract(text, js, 1),
                                  F.regexp_extract(text, js, 2),
                                  F.regexp_extract(text, js, 3))
-    iso = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    iso = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})(?![0-9])"
     return (F.when(text.rlike(js), F.try_to_date(month_day_year, "MMM d yyyy"))
             .when(text.rlike(iso), F.try_to_date(F.regexp_extract(text, iso, 1),
                                                  "yyyy-MM-dd")))

@@ -22,7 +22,7 @@ from support import compare, scale_dir
 SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(scale_dir(s))]
 
 INTEGER = re.compile(r"^[+-]?[0-9]+$")
-JS_DATE = re.compile(r"^\s*[A-Za-z]{3},?\s+([A-Za-z]{3})\s+([0-9]{1,2})\s+([0-9]{4})")
+JS_DATE = re.compile(r"^\s*[A-Za-z]{3},?\s+([A-Za-z]{3})\s+([0-9]{1,2})\s+([0-9]{4})(?![0-9])")
 ISO_DATE = re.compile(r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})")
 
 

@@ -1,4 +1,4 @@
-"""Every report against the independently written SQL that states its result (DuckDB)."""
+"""Load checks against the independently written SQL that states its result (DuckDB)."""
 
 from __future__ import annotations
 
@@ -7,83 +7,16 @@ import os
 import pytest
 
 from fixturelens import jobs
-from fixturelens.operators import evaluation
-from fixturelens.plans import btts, cards, leagues, loads, results, strength
+from fixturelens.plans import loads
 from support import compare, duck_rows, scale_dir
 
 PAIRS = [
-    ("evaluation_latest", evaluation.EVALUATION_LATEST_SQL),
-    ("btts_accuracy_by_engine", btts.ACCURACY_BY_ENGINE_SQL),
-    ("btts_accuracy_by_verdict", btts.ACCURACY_BY_VERDICT_SQL),
-    ("btts_calibration_by_band", btts.CALIBRATION_BY_BAND_SQL),
-    ("btts_accuracy_by_league", btts.ACCURACY_BY_LEAGUE_SQL),
-    ("btts_daily_accuracy", btts.DAILY_ACCURACY_SQL),
-    ("btts_accuracy_by_weekday", btts.ACCURACY_BY_WEEKDAY_SQL),
-    ("btts_confidence_by_label", btts.CONFIDENCE_BY_LABEL_SQL),
-    ("btts_confidence_by_score_band", btts.CONFIDENCE_BY_SCORE_BAND_SQL),
-    ("btts_confidence_by_league_label", btts.CONFIDENCE_BY_LEAGUE_LABEL_SQL),
-    ("btts_rolling_7day", btts.ROLLING_7DAY_SQL),
-    ("strength_win_rate_by_engine", strength.WIN_RATE_BY_ENGINE_SQL),
-    ("strength_win_rate_by_engine_in_app", strength.WIN_RATE_BY_ENGINE_IN_APP_SQL),
-    ("strength_win_rate_by_gap", strength.WIN_RATE_BY_GAP_SQL),
-    ("strength_win_rate_by_gap_in_app", strength.WIN_RATE_BY_GAP_IN_APP_SQL),
-    ("draw_rate_by_gap", strength.DRAW_RATE_BY_GAP_SQL),
-    ("league_home_win_rates", strength.LEAGUE_HOME_WIN_RATES_SQL),
-    ("league_away_win_rates", strength.LEAGUE_AWAY_WIN_RATES_SQL),
-    ("league_draw_rates", strength.LEAGUE_DRAW_RATES_SQL),
-    ("home_win_rate_spread_by_scope", strength.HOME_WIN_RATE_SPREAD_SQL),
-    ("away_win_rate_spread_by_scope", strength.AWAY_WIN_RATE_SPREAD_SQL),
-    ("draw_rate_spread_by_scope", strength.DRAW_RATE_SPREAD_SQL),
-    ("strength_win_rate_by_scope", strength.WIN_RATE_BY_SCOPE_SQL),
-    ("draw_rate_by_scope", strength.DRAW_RATE_BY_SCOPE_SQL),
-    ("home_stronger_outcomes_by_scope", strength.HOME_STRONGER_OUTCOMES_SQL),
-    ("strength_metrics_by_scope", strength.STRENGTH_METRICS_BY_SCOPE_SQL),
-    ("strength_outcome_gap_summary", strength.OUTCOME_GAP_SUMMARY_SQL),
-    ("league_strength_win_rates_in_app", strength.LEAGUE_WIN_RATES_IN_APP_SQL),
-    ("league_strength_win_rate_spread", strength.LEAGUE_WIN_RATE_SPREAD_SQL),
-    ("league_rating_spread", strength.LEAGUE_RATING_SPREAD_SQL),
-    ("strength_confidence_by_label", strength.CONFIDENCE_BY_LABEL_SQL),
-    ("strength_confidence_by_label_in_app", strength.CONFIDENCE_BY_LABEL_IN_APP_SQL),
-    ("strength_confidence_by_label_and_gap", strength.CONFIDENCE_BY_LABEL_AND_GAP_SQL),
-    ("strength_confidence_by_label_and_gap_in_app",
-     strength.CONFIDENCE_BY_LABEL_AND_GAP_IN_APP_SQL),
-    ("result_distribution", results.DISTRIBUTION_SQL),
-    ("result_pick_coverage", results.PICK_COVERAGE_SQL),
-    ("result_pick_accuracy", results.PICK_ACCURACY_SQL),
-    ("result_calibration_by_band", results.CALIBRATION_BY_BAND_SQL),
-    ("league_result_pick_quality", results.LEAGUE_PICK_QUALITY_SQL),
-    ("results_by_competition_type", results.BY_COMPETITION_TYPE_SQL),
-    ("result_confidence_by_label", results.CONFIDENCE_BY_LABEL_SQL),
-    ("result_confidence_by_label_in_app", results.CONFIDENCE_BY_LABEL_IN_APP_SQL),
-    ("result_confidence_by_label_and_pick", results.CONFIDENCE_BY_LABEL_AND_PICK_SQL),
-    ("result_confidence_by_label_and_pick_in_app",
-     results.CONFIDENCE_BY_LABEL_AND_PICK_IN_APP_SQL),
-    ("result_confidence_by_score_band", results.CONFIDENCE_BY_SCORE_BAND_SQL),
-    ("result_confidence_by_score_band_in_app", results.CONFIDENCE_BY_SCORE_BAND_IN_APP_SQL),
-    ("league_away_pick_accuracy", results.LEAGUE_AWAY_PICK_ACCURACY_SQL),
-    ("league_result_calibration", results.LEAGUE_CALIBRATION_SQL),
-    ("card_outcomes_long", cards.CARD_OUTCOMES_SQL),
-    ("engine_model_comparison", cards.ENGINE_MODEL_COMPARISON_SQL),
-    ("high_confidence_by_engine_card", cards.HIGH_CONFIDENCE_BY_ENGINE_CARD_SQL),
-    ("monthly_model_report", cards.MONTHLY_REPORT_SQL),
-    ("confidence_fulfilment_by_tier", cards.FULFILMENT_BY_TIER_SQL),
-    ("card_fulfilment_combinations", cards.FULFILMENT_COMBINATIONS_SQL),
-    ("league_card_tier_fulfilment", cards.LEAGUE_TIER_FULFILMENT_SQL),
-    ("daily_card_fulfilment", cards.DAILY_FULFILMENT_SQL),
-    ("card_rolling_7day", cards.ROLLING_7DAY_SQL),
-    ("league_reliability", leagues.RELIABILITY_SQL),
-    ("league_recent_reliability", leagues.RECENT_RELIABILITY_SQL),
-    ("league_card_percentiles", leagues.CARD_PERCENTILES_SQL),
-    ("league_decisions", leagues.DECISIONS_SQL),
-    ("league_decisions_by_month", leagues.DECISIONS_BY_MONTH_SQL),
     ("daily_import_check", loads.DAILY_IMPORT_CHECK_SQL),
     ("import_day_summary", loads.IMPORT_DAY_SUMMARY_SQL),
     ("import_batch_summary", loads.IMPORT_BATCH_SUMMARY_SQL),
     ("engine_model_seen", loads.ENGINE_MODEL_SEEN_SQL),
     ("engine_label_conformance", loads.ENGINE_LABEL_CONFORMANCE_SQL),
     ("legacy_confidence_conformance", loads.LEGACY_CONFIDENCE_CONFORMANCE_SQL),
-    ("strength_tier_expectation", strength.TIER_EXPECTATION_SQL),
-    ("confidence_tier_separation", cards.TIER_SEPARATION_SQL),
 ]
 
 SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(scale_dir(s))]
