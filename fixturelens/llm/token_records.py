@@ -5,7 +5,8 @@ order, across and within files.  All numbers are little-endian.  A record is
 
     uint64  length of the payload
     uint32  masked checksum of those 8 bytes
-    bytes   payload: int64 doc_id (the smallest int64 for null), then uint32 ids
+    bytes   payload: int64 doc_id (the smallest int64 for null), uint16 bytes
+            per id (2 if all ids of the record fit, else 4), then the ids
     uint32  masked checksum of the payload
 
 A checksum is a CRC-32, rotated right by 15 bits plus ``MASK``, so that data
@@ -34,6 +35,8 @@ MASK = 0xA282EAD8
 NO_ID = -(1 << 63)
 # Distinct words whose ids a worker keeps at a time.
 KEPT_WORDS = 400_000
+# Words of letters alone that are encoded in one go.
+WORDS_AT_ONCE = 500
 
 # ASCII marks at which a word is cut; not the apostrophe, nor < | > of special tokens.
 _MARK = np.zeros(256, bool)
@@ -41,7 +44,7 @@ _MARK[[b for b in range(33, 127) if not chr(b).isalnum() and chr(b) not in "'<|>
 _LETTER = np.zeros(256, bool)
 _LETTER[[b for b in range(128) if chr(b).isalpha()]] = True
 
-_encoders: dict[str, tuple[object, dict[int, np.ndarray]]] = {}
+_encoders: dict[str, tuple[object, np.ndarray, dict[int, np.ndarray]]] = {}
 
 
 def masked_checksum(data: bytes) -> int:
@@ -49,16 +52,49 @@ def masked_checksum(data: bytes) -> int:
     return (((crc >> 15) | (crc << 17)) + MASK) & 0xFFFFFFFF
 
 
+def _load(tokenizer_file: str) -> tuple[object, np.ndarray, dict[int, np.ndarray]]:
+    """The tokenizer, which of its ids end a word, and the words known so far."""
+    if tokenizer_file not in _encoders:
+        from tokenizers import Tokenizer
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        _encoders[tokenizer_file] = (tokenizer, ends_word, {})
+    return _encoders[tokenizer_file]
+
+
+def _word_ids(words: list[str], tokenizer, ends_word: np.ndarray) -> list[np.ndarray]:
+    """The ids of each word.
+
+    Every word has at least one id that ends a word.  So if words of letters
+    encoded together have no more such ids than words, these tell them apart.
+    """
+    ids: list[np.ndarray | None] = [None] * len(words)
+    plain = [k for k, word in enumerate(words) if word.isalpha()] if ends_word.any() else []
+    groups = [plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
+    joined = [" ".join([words[k] for k in group]) for group in groups]
+    for group, found in zip(groups, tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+        together = np.array(found.ids, np.uint32)
+        ends = (np.flatnonzero(ends_word[together]) + 1).tolist()
+        if len(ends) == len(group):
+            for k, start, end in zip(group, [0, *ends], ends):
+                ids[k] = together[start:end]
+    rest = [k for k, found in enumerate(ids) if found is None]
+    alone = tokenizer.encode_batch_fast([words[k] for k in rest], add_special_tokens=False)
+    for k, found in zip(rest, alone):
+        ids[k] = np.array(found.ids, np.uint32)
+    return ids
+
+
 def encode_texts(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and where each text's ids begin.
 
     For tokenizers that drop white space and never join an ASCII letter with
     the mark beside it: such pieces are encoded once each and looked up after.
     """
-    if tokenizer_file not in _encoders:
-        from tokenizers import Tokenizer
-        _encoders[tokenizer_file] = (Tokenizer.from_file(tokenizer_file), {})
-    tokenizer, known = _encoders[tokenizer_file]
+    tokenizer, ends_word, known = _load(tokenizer_file)
     data, offsets = bytes_of(texts)
     begins = np.zeros(len(data) + 1, bool)
     begins[offsets] = True
@@ -76,8 +112,7 @@ def encode_texts(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.n
     new = [k for k, key in enumerate(keys) if key not in known]
     raw = data.tobytes()
     words = [raw[starts[i]:ends[i]].decode() for i in first[new]]
-    for k, found in zip(new, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-        known[keys[k]] = np.array(found.ids, np.uint32)
+    known.update(zip([keys[k] for k in new], _word_ids(words, tokenizer, ends_word)))
     ids = [known[key] for key in keys]
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
     flat, at = np.concatenate(ids), np.cumsum(sizes) - sizes
