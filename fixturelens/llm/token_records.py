@@ -133,15 +133,16 @@ def _written(folder: str, tokenizer_file: str, end_id: int) -> Callable:
             for part in portions(batches, "text"):
                 ids, at = encode_texts(part.column("text"), tokenizer_file)
                 for k, doc_id in enumerate(part.column("doc_id").to_pylist()):
-                    payload = (struct.pack("<q", NO_ID if doc_id is None else doc_id)
-                               + ids[at[k]:at[k + 1]].astype("<u4").tobytes()
-                               + struct.pack("<I", end_id))
+                    own_ids = np.append(ids[at[k]:at[k + 1]], np.uint32(end_id))
+                    width = 2 if own_ids.max() < 1 << 16 else 4
+                    payload = (struct.pack("<qH", NO_ID if doc_id is None else doc_id, width)
+                               + own_ids.astype(f"<u{width}").tobytes())
                     length = struct.pack("<Q", len(payload))
                     out.write(length + struct.pack("<I", masked_checksum(length)) + payload
                               + struct.pack("<I", masked_checksum(payload)))
                     offsets.append(offset)
                     offset += len(payload) + 16
-                    tokens += (len(payload) - 8) // 4
+                    tokens += len(own_ids)
         with store.open_output_stream(f"{own}-index.tmp") as out:
             out.write(np.array(offsets, "<u8").tobytes())
         store.move(f"{own}.tmp", f"{name}.records")
@@ -182,10 +183,11 @@ def _read(folder: str) -> Callable:
                         payload = source.read(struct.unpack("<Q", head[:8])[0])
                         if masked_checksum(payload) != struct.unpack("<I", source.read(4))[0]:
                             raise ValueError(f"{name}: damaged record")
-                        doc_id = struct.unpack_from("<q", payload)[0]
-                        rows.append((None if doc_id == NO_ID else doc_id, start, payload[8:]))
-                        start += (len(payload) - 8) // 4
-                        held += len(payload)
+                        doc_id, width = struct.unpack_from("<qH", payload)
+                        ids = np.frombuffer(payload, f"<u{width}", offset=10).astype("<u4")
+                        rows.append((None if doc_id == NO_ID else doc_id, start, ids.tobytes()))
+                        start += len(ids)
+                        held += ids.nbytes
                         if held > 4 << 20:
                             yield _batch(rows)
                             rows, held = [], 0

@@ -49,3 +49,12 @@ def test_empty_table(spark, documents):
     folder = tempfile.mkdtemp(dir="/tmp") + "/records"
     files = write_token_records(spark, documents([]), folder, WORDS, 2)
     assert read_token_records(spark, folder, files).collect() == []
+
+
+def test_ids_above_16_bits(spark, documents):
+    folder = tempfile.mkdtemp(dir="/tmp") + "/records"
+    files = write_token_records(spark, documents([(1, "hello there"), (2, None)]), folder, WORDS, 70_000)
+    got = sorted(read_token_records(spark, folder, files).collect())
+    hello = Tokenizer.from_file(WORDS).encode("hello there", add_special_tokens=False).ids
+    assert [np.frombuffer(r["ids"], "<u4").tolist() for r in got] == [[*hello, 70_000], [70_000]]
+    assert [r["start"] for r in got] == [0, len(hello) + 1]
