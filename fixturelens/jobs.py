@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fixturelens.operators import evaluation as ev
 from fixturelens.operators import merge
 from fixturelens.operators.snapshots import unique_snapshots as unique_rows
-from fixturelens.plans import btts, cards, leagues, loads, results, strength
+from fixturelens.plans import btts, cards, leagues, loads, predictions, results, strength
 from fixturelens.schema import AWAY, DRAW, HOME, SNAPSHOT_SCHEMA
 from fixturelens.session import new_scratch_path, source_version, written_once
 from fixturelens.sources import export
@@ -132,6 +132,29 @@ def refresh_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return ev.evaluation_view(ev.build_evaluation(spark, rows, path))
 
 
+# --- all tracked predictions ---------------------------------------------------
+
+def card_accuracy_by_lead_day(spark: SparkSession, root: str) -> DataFrame:
+    return predictions.accuracy_by_lead_day(read_snapshots(spark, root), evaluation(spark, root))
+
+
+def model_upgrade_same_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    return predictions.model_upgrades(read_snapshots(spark, root), evaluation(spark, root))
+
+
+def fixture_settlement_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Doubtful outcomes in the history merged with the new export rows."""
+    return predictions.settlement_audit(merge_export_into_tracker(spark, root))
+
+
+def btts_recalibrated_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return predictions.recalibrated_btts(evaluation(spark, root))
+
+
+def league_decision_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return leagues.decision_backtest(evaluation(spark, root))
+
+
 # --- BTTS ---------------------------------------------------------------------
 
 def btts_accuracy_by_engine(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@
 * ``with_share``     share of each group in the total of an aggregated frame.
 * ``with_percentile`` percent rank within a partition of an aggregated frame.
 * ``rolling_mean``   trailing calendar-day mean over an aggregated daily frame.
+* ``totals_of_earlier_months`` what was known at the start of each month.
 * ``on_latest_dates`` keep rows on the n most recent dates (semi-join).
 
 The windows here run only on frames that were aggregated first (one row per
@@ -18,6 +19,7 @@ league, card or day), never on fixture-level rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,6 +119,23 @@ def rolling_mean(daily: DataFrame, value_col: str, date_col: str, out_col: str,
     return daily.withColumn(out_col, F.avg(value_col).over(window))
 
 
+def totals_of_earlier_months(monthly: DataFrame, keys: Sequence[str], totals: Sequence[str],
+                             last_month: date | None) -> DataFrame:
+    """Per group and month, the sums of ``totals`` over all months before it.
+
+    ``monthly`` has one row per group and ``month`` (its first day).  A group
+    appears from the month after its first one up to ``last_month``, also in
+    months without rows of its own.
+    """
+    by_month = Window.partitionBy(*keys).orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = monthly.withColumns({
+        "_until": F.coalesce(F.lead("month").over(by_month), F.lit(last_month).cast("date")),
+        **{c: F.sum(c).over(so_far) for c in totals}})
+    return held.filter("month < _until").select(*keys, *totals, F.explode(F.expr(
+        "sequence(add_months(month, 1), _until, interval 1 month)")).alias("month"))
+
+
 def on_latest_dates(df: DataFrame, date_col: str, n: int = 7) -> DataFrame:
     """Rows whose date is among the n greatest distinct non-null dates.
 
