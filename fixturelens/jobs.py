@@ -13,14 +13,17 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fixturelens.operators import evaluation as ev
-from fixturelens.operators import merge
+from fixturelens.operators import merge, tracker
+from fixturelens.operators.snapshots import latest_per_fixture
 from fixturelens.operators.snapshots import unique_snapshots as unique_rows
 from fixturelens.plans import btts, cards, leagues, loads, predictions, results, strength
 from fixturelens.schema import AWAY, DRAW, HOME, SNAPSHOT_SCHEMA
 from fixturelens.session import new_scratch_path, source_version, written_once
 from fixturelens.sources import export
+from fixturelens.sources.folder import read_export_folder
 from fixturelens.sources.tables import (read_engine_versions, read_export_lines,
                                         read_snapshots, table_path)
 
@@ -117,6 +120,42 @@ def merge_export_into_tracker(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
 
 
+def load_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed snapshot rows of the CSV export files in ``folder`` and its subfolders.
+
+    Rejected lines are stored beside the accepted ones (``status=rejected``
+    below the scratch folder) with file, line number and reason.
+    """
+    path = new_scratch_path(spark, "classified-folder")
+    export.write_classified(export.classify_lines(read_export_folder(spark, folder)), path)
+    accepted = spark.read.parquet(path).where(F.col("status") == export.ACCEPTED)
+    return accepted.select("file_name", "line_no", *export.IMPORT_COLUMNS[1:])
+
+
+def daily_tracker_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Import every delivered day into the tracker published in ``store``, oldest first.
+
+    Returns, per day, the rows imported and published and how accurate the
+    cards were as of that day's version.  Days already in ``store`` stay as
+    they are; by default each call starts a new store below the scratch folder.
+    """
+    store = store or new_scratch_path(spark, "tracker")
+    tracker.start_tracker(spark, store, read_snapshots(spark, root))
+    classified = classified_export_lines(spark, root)
+    days = (read_export_lines(spark, root)
+            .select(export.utc_day(F.col("received_at")).alias("day")).distinct())
+    reports = []
+    for (day,) in days.orderBy("day").collect():  # one row per calendar day
+        run = tracker.import_day(spark, store, classified, day)
+        published = tracker.published_history(spark, store, run["version"])
+        report = cards.daily_accuracy_summary(ev.derive(latest_per_fixture(published))).first()
+        reports.append((day, run["rows_imported"], published.count(), *report))
+    return spark.createDataFrame(
+        reports, "import_batch_id string, rows_imported long, tracker_rows long, fixtures long, "
+        "settled_fixtures long, btts_accuracy_pct double, strength_fulfilment_pct double, "
+        "result_accuracy_pct double")
+
+
 def evaluation_latest(spark: SparkSession, root: str) -> DataFrame:
     return ev.evaluation_view(evaluation(spark, root))
 

@@ -13,8 +13,8 @@
 
 Re-running a merge with the same files changes nothing.  The history holds only
 the last part of a file's path, so a delivery counts as loaded by its rows: if
-the history has one of them from that file and time, or if it holds every one of
-their fixtures and days from that time or later.
+the history has one of them from that file and time, or if another file of the
+same time, and later ones, have replaced them all.
 """
 
 from __future__ import annotations
@@ -76,10 +76,12 @@ def loaded_deliveries(history: DataFrame, accepted: DataFrame) -> DataFrame:
                      & (F.col("_time") == F.col("imported_at")), F.lit(False))
     per_row = rows.join(held, keys, "left").groupBy("file_name", "imported_at", *keys).agg(
         F.max(own).alias("own"),
-        F.max(F.coalesce(F.col("_time") >= F.col("imported_at"), F.lit(False))).alias("covered"))
+        F.max(F.coalesce(F.col("_time") >= F.col("imported_at"), F.lit(False))).alias("covered"),
+        F.max(F.coalesce(F.col("_time") == F.col("imported_at"), F.lit(False))).alias("tied"))
     return (per_row.groupBy("file_name", "imported_at")
-            .agg(F.max("own").alias("own"), F.min("covered").alias("covered"))
-            .where("own or covered").select("file_name", "imported_at"))
+            .agg(F.max("own").alias("own"), F.min("covered").alias("covered"),
+                 F.max("tied").alias("tied"))
+            .where("own or covered and tied").select("file_name", "imported_at"))
 
 
 def max_id(history: DataFrame) -> int:

@@ -46,6 +46,7 @@ from fixturelens.operators.snapshots import (first_per_group, latest_per_fixture
                                              unique_snapshots)
 from fixturelens.plans.loads import daily_import_check
 from fixturelens.schema import EXPORT_LINES_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+from fixturelens.session import path_exists
 from fixturelens.sources import export
 
 LEDGER_SCHEMA = T.StructType([
@@ -109,11 +110,6 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def _history(spark: SparkSession, state: ImportState) -> DataFrame:
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(state.history)
 
@@ -134,11 +130,11 @@ def initial_base_path(state: ImportState) -> str:
 
 def ensure_started(spark: SparkSession, state: ImportState) -> None:
     """Write the evaluation set and the delivery list of the starting history once."""
-    if state.initial_evaluation is None and not _exists(
+    if state.initial_evaluation is None and not path_exists(
             spark, initial_base_path(state) + "/_SUCCESS"):
         ev.build_evaluation(spark, ev.derive(latest_per_fixture(_history(spark, state))),
                             initial_base_path(state), mode="overwrite")
-    if not _exists(spark, state.path("applied-base", "_SUCCESS")):
+    if not path_exists(spark, state.path("applied-base", "_SUCCESS")):
         (merge.applied_files(_history(spark, state))
          .write.mode("overwrite").parquet(state.path("applied-base")))
 
