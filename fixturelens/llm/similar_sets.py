@@ -20,6 +20,7 @@ Sets and shingles are identified by 64-bit hashes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -132,17 +133,17 @@ def _added_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             totals[row] = totals[row] + added if row in totals else added
     yield pa.RecordBatch.from_arrays(
         [pa.array(list(totals), pa.int32()),
-         pa.array([c.tobytes() for c in totals.values()], pa.binary())], ["cell_row", "counts"])
+         pa.array([zlib.compress(c.tobytes(), 1) for c in totals.values()], pa.binary())], ["cell_row", "counts"])
 
 
 def _corpus_counts(summaries: DataFrame) -> np.ndarray:
-    """How many sets hold a shingle of each cell: a table of fixed size."""
+    """About how many sets hold a shingle of each cell: a table of fixed size."""
     rows = (summaries.where("cell_row is not null").select("cell_row", "counts")
             .repartition("cell_row").mapInArrow(_added_counts, "cell_row int, counts binary"))
-    counts = np.zeros(COUNT_CELLS, np.int64)
+    counts = np.zeros(COUNT_CELLS, np.float32)
     for row in rows.toLocalIterator():  # at most COUNT_CELLS / CELLS_PER_ROW rows
         at = row["cell_row"] * CELLS_PER_ROW
-        counts[at:at + CELLS_PER_ROW] = np.frombuffer(row["counts"], np.int64)
+        counts[at:at + CELLS_PER_ROW] = np.frombuffer(zlib.decompress(row["counts"]), np.int64)
     return counts
 
 
@@ -164,7 +165,7 @@ def _index_entries(words: int, percent: int, shared_counts, usual: int):
                 first = size - -(-size * percent // 100) + 1
                 common = counts[_cells(shingles)]
                 order = np.argsort(common, kind="stable")[:first]
-                blocks = 1 + np.maximum(common[order] - usual, 0) // LIST_BLOCK
+                blocks = 1 + np.maximum(common[order].astype(np.int64) - usual, 0) // LIST_BLOCK
                 out.append((shingles[order].view(np.int64), (key % blocks).astype(np.int32),
                             blocks > 1, np.full(first, key), np.full(first, size, np.int32),
                             np.arange(first, dtype=np.int32)))
