@@ -70,7 +70,9 @@ def document_token_records(spark: SparkSession, root: str) -> DataFrame:
 def trusted_text_likeness(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of each document under a model of the ones labelled good."""
     trusted = read_table(spark, root, "labels").where("quality = 1 and toxic = 0")
-    return quality_model.classify_documents(spark, read_table(spark, root, "documents"), trusted)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return quality_model.classify_documents(
+        spark, read_table(spark, root, "documents"), trusted, tokenizer)
 
 
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
