@@ -81,6 +81,6 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Words and unigram tokens of each document."""
+    """Words and tokens of each document."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts.documents_token_counts(read_table(spark, root, "documents"), model)

@@ -1,102 +1,85 @@
-"""Token counts of documents under a unigram vocabulary.
+"""Token counts of documents under a SentencePiece model, by its own merges.
 
-A word's tokens are the pieces with the highest total score.  The best score
-of a word's first n characters depends on those characters alone, so words are
-walked in sorted order, as in a trie: what a word shares with the one before
-it is scored once.  Each distinct word is scored once per worker.
+No token reaches across the start of a new run of spaces or a line break, so a
+text's count is the sum over the stretches between them.  Each distinct stretch,
+mostly a word, is tokenized once per worker.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixturelens.llm.text import portions, word_hashes, words_of
+from fixturelens.llm.text import bytes_of, hashes_between, portions, words_of
 
-# Stands before every word.
+# Stands for a space in pieces.
 SPACE_MARK = "▁"
-# Distinct words whose counts a worker keeps at a time.
-KEPT_WORDS = 1_000_000
-# A character without a piece scores this much below the lowest piece.
-UNKNOWN_BELOW = 10.0
+# Distinct stretches whose counts a worker keeps at a time.
+KEPT_STRETCHES = 1_000_000
 
-_known: dict[str, tuple[dict[str, float], dict[int, int]]] = {}
+_known = {}
 
 
-def load_pieces(model_file: str) -> dict[str, float]:
-    """Pieces and scores of a SentencePiece model file.
-
-    A BPE model stores the rank of each merge instead of a probability; by
-    Zipf's law a piece of rank r has a probability in proportion to
-    1 / (r + 2.7).
-    """
+def load_tokenizer(model_file: str):
+    """The model, and whether texts can be cut before spaces and line breaks."""
     from sentencepiece import SentencePieceProcessor
     model = SentencePieceProcessor(model_file=model_file)
-    usable = [k for k in range(model.get_piece_size())
-              if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k))]
-    scores = np.array([model.get_score(k) for k in usable])
-    if (scores == np.round(scores)).all():
-        scores = -np.log(2.7 - scores)
-    return {model.id_to_piece(k): float(s) for k, s in zip(usable, scores)}
-
-
-def count_tokens(words: Iterable[str], pieces: dict[str, float]) -> dict[str, int]:
-    """Tokens of each distinct word; a character without a piece counts its bytes."""
-    longest = max(map(len, pieces), default=1)
-    unknown = min(pieces.values(), default=0.0) - UNKNOWN_BELOW
-    scores, tokens = [0.0], [0]  # of each prefix of the word at hand
-    before, found = "", {}
-    for word in sorted(set(words)):
-        text = SPACE_MARK + word
-        shared = 0
-        for a, b in zip(before, text):
-            if a != b:
-                break
-            shared += 1
-        del scores[shared + 1:], tokens[shared + 1:]
-        for end in range(shared + 1, len(text) + 1):
-            last = text[end - 1]
-            best = scores[end - 1] + pieces.get(last, unknown)
-            count = tokens[end - 1] + (1 if last in pieces else len(last.encode()))
-            for start in range(max(0, end - longest), end - 1):
-                score = pieces.get(text[start:end])
-                if score is not None and scores[start] + score > best:
-                    best, count = scores[start] + score, tokens[start] + 1
-            scores.append(best)
-            tokens.append(count)
-        before, found[word] = text, tokens[-1]
-    return found
+    pieces = map(model.id_to_piece, range(model.get_piece_size()))
+    return model, model.normalize(" a  b\n ") == "▁▁a▁▁b\n▁" and not any(
+        SPACE_MARK in piece.lstrip(SPACE_MARK) or "\n" in piece for piece in pieces)
+
+
+def stretch_counts(stretches: list[str], model) -> list[int]:
+    """Tokens of stretches that begin with a space or a line break."""
+    # The model puts a space before what it is given; before a line break it is a token of its own.
+    found = model.encode([s[1:] if s[0] == " " else s for s in stretches], num_threads=1)
+    return [1 if s == " " else len(ids) - (s[0] == "\n") for s, ids in zip(stretches, found)]
+
+
+def _text_counts(texts: pa.Array, model, known: dict[int, int]) -> np.ndarray:
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    data, offsets = bytes_of(pc.binary_join_element_wise(
+        pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string())))
+    starts = data == 10
+    # 0x81 may end a space mark in the text, which can merge with the spaces after it.
+    starts[1:] |= (data[1:] == 32) & (data[:-1] != 32) & (data[:-1] != 0x81)
+    starts[offsets[:-1]] = True
+    starts = np.flatnonzero(starts)
+    ends = np.append(starts[1:], len(data))
+    keys, first, which = np.unique(hashes_between(data, starts, ends), return_index=True,
+                                   return_inverse=True)
+    keys, raw = keys.tolist(), data.tobytes()
+    if len(known) > KEPT_STRETCHES:
+        known.clear()
+    new = [(key, raw[starts[i]:ends[i]].decode()) for key, i in zip(keys, first) if key not in known]
+    known.update(zip((key for key, _ in new), stretch_counts([s for _, s in new], model)))
+    counts = np.array([known[key] for key in keys], np.int64)[which]
+    sums = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets)]
+    return np.where(np.diff(offsets) > 1, np.diff(sums), 0)
 
 
 def documents_token_counts(docs: DataFrame, model_file: str) -> DataFrame:
     """doc_id, n_words and n_tokens of every whole text of ``docs`` (doc_id, text).
 
-    Words are split at ASCII white space; a null or empty text has no tokens.
+    Words are split at ASCII white space; ``n_tokens`` is what the model makes of
+    the whole text, white space included.  A null or empty text has no tokens.
     ``model_file`` must be readable by every executor.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if model_file not in _known:
-            _known[model_file] = (load_pieces(model_file), {})
-        pieces, known = _known[model_file]
+            _known[model_file] = (*load_tokenizer(model_file), {})
+        model, separable, known = _known[model_file]
         for part in portions(batches, "text"):
-            words = words_of(part.column("text"))
-            keys, first, which = np.unique(word_hashes(words, lower=False), return_index=True,
-                                           return_inverse=True)
-            keys, raw = keys.tolist(), words.data.tobytes()
-            if len(known) > KEPT_WORDS:
-                known.clear()
-            new = {raw[words.starts[i]:words.ends[i]].decode(): key
-                   for key, i in zip(keys, first) if key not in known}
-            known.update((new[word], n) for word, n in count_tokens(new, pieces).items())
-            counts = np.array([known[key] for key in keys], np.int64)
-            sums = np.concatenate([[0], np.cumsum(counts[which], dtype=np.int64)])
+            texts = part.column("text")
+            counts = _text_counts(texts, model, known) if separable else [
+                len(model.encode(text.as_py() or "")) for text in texts]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(words.first), pa.int64()),
-                 pa.array(np.diff(sums[words.first]), pa.int64())],
-                ["doc_id", "n_words", "n_tokens"])
+                [part.column("doc_id"), pa.array(np.diff(words_of(texts).first), pa.int64()),
+                 pa.array(counts, pa.int64())], ["doc_id", "n_words", "n_tokens"])
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, n_words long, n_tokens long")
