@@ -17,7 +17,7 @@ from fixturelens.llm.tables import stored
 # A line's documents are summarised in this many parts before they meet.
 SUMMARY_PARTS = 64
 
-_BLANKS = r"' \t\n\u000b\f\r'"
+_BLANKS = r"' \t\n\u000b\u000c\r'"  # SQL strings have no \f
 _KEY = (f"translate(btrim(line, {_BLANKS}), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', "
         "'abcdefghijklmnopqrstuvwxyz')")
 

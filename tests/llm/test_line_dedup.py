@@ -36,6 +36,9 @@ def test_equals_going_line_by_line(spark, documents):
                  + chance.choice(["", " ", "\r", "\t "]) for j in range(chance.choice([1, 5, 150]))]
         rows.append((k, "\n".join(lines)))
     rows += [(None, shared[0]), (None, None), (900, None), (901, ""), (902, "\n\n"),
+             *[(910 + k, f"{end}a line at a page's end{end}") for k, end in enumerate(["", "\f", "f", "F"])],
+             *[(920 + k, "\fa second line of a page\f") for k in range(2)], (922, "a second line of a page"),
+             *[(930 + k, "f" + "x" * 18 + "f") for k in range(3)],
              (3, shared[1]), rows[7], rows[7], (950, "\n".join(shared * 400))]
     docs = documents(rows).selectExpr("*", "1 as line", "2 as keep", "3 as row_key", "4 as lines")
     got = apply_keep_bitmaps(docs, line_keep_bitmaps(spark, docs)).collect()
