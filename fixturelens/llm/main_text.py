@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 # Elements that never hold article text.
 DROPPED = set("""script style noscript template iframe object svg canvas head title nav footer aside
-form button select textarea input dialog menu audio video map""".split())
+button select textarea input dialog menu audio video map""".split())
 # Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end a block of text.
@@ -34,10 +34,15 @@ FURNITURE = set("""ad ads advert advertisement advertising banner breadcrumb bre
 complementary consent contentinfo cookie cookies disqus dialog footer login masthead menu modal nav
 navbar navigation newsletter notice notices pager pagination popup promo related search share sharing
 sidebar social sponsor sponsored subscribe toolbar widget""".split())
+# Names such as has-sidebar or no-comments tell of a state of the page, not what an element is.
+STATES = re.compile(r"(?<![a-z])(has|no|with|without)[-_][a-z_-]+")
+# Furniture stays if the rest of the page has less than this share of its prose.
+LEAST_REST = 0.1
 ARTICLE = {"article", "main"}
 # Open elements that the start of another one closes.
 CLOSES = {"li": ["li"], "dt": ["dt", "dd"], "dd": ["dt", "dd"], "td": ["td", "th"], "th": ["td", "th"],
           "tr": ["td", "th", "tr"]}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 LISTS = {"ul", "ol", "dl", "table"}
 
 
@@ -46,6 +51,8 @@ class Node:
     tag: str
     parent: Node | None = None
     dropped: bool = False
+    furniture: bool = False
+    prose: int = 0
     content: list[Node | str] = field(default_factory=list)
     density: float = 0.0
     density_sum: float = 0.0
@@ -76,24 +83,25 @@ class TreeBuilder(HTMLParser):
             self._close("p", until=BLOCKS_BUT_P)
         for other in CLOSES.get(tag, ()):
             self._close(other, until=LISTS)
-        node = Node(tag, self.open, tag in DROPPED or self._furniture(tag, attrs))
+        node = Node(tag, self.open, tag in DROPPED or self._hidden(tag, attrs),
+                    tag == "form" or self._furniture(tag, attrs))
         self.open.content.append(node)
         if tag != "hr":
             self.open = node
             self.depth[tag] = self.depth.get(tag, 0) + 1
 
-    def _furniture(self, tag, attrs) -> bool:
+    def _hidden(self, tag, attrs) -> bool:
         if tag == "header":
             return not self._in_article()
-        if not attrs:
-            return False
         values = dict(attrs)
-        if "hidden" in values or re.search(r"display\s*:\s*none", values.get("style") or ""):
-            return True
+        return "hidden" in values or bool(re.search(r"display\s*:\s*none", values.get("style") or ""))
+
+    def _furniture(self, tag, attrs) -> bool:
+        values = dict(attrs)
         named = " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()
         if tag in ARTICLE or not named.strip():
             return False
-        words = set(re.split(r"[^a-z]+", named))
+        words = set(re.split(r"[^a-z]+", STATES.sub(" ", named)))
         return bool(words & FURNITURE) or "header" in words and not self._in_article()
 
     def _in_article(self) -> bool:
@@ -120,6 +128,38 @@ class TreeBuilder(HTMLParser):
         self.open.content.append(data)
 
 
+def _outside_furniture(top: Node) -> tuple[int, list[Node]]:
+    """Prose in ``top`` outside the furniture in it, and that furniture."""
+    chars, furniture, todo = top.prose, [], [*top.children()]
+    while todo:
+        node = todo.pop()
+        if node.furniture:
+            furniture.append(node)
+            chars -= node.prose
+        else:
+            todo.extend(node.children())
+    return chars, furniture
+
+
+def _drop_furniture(nodes: list[Node]) -> None:
+    """Mark furniture as dropped, but for elements that hold the page's main text."""
+    for node in reversed(nodes):
+        node.prose = sum(len(c.strip()) if isinstance(c, str) else c.prose for c in node.content)
+        if node.tag == "a" or node.tag in HEADINGS:
+            node.prose = 0
+    rest, furniture = _outside_furniture(nodes[0])
+    while furniture:
+        largest = max(furniture, key=lambda n: n.prose)
+        if rest >= LEAST_REST * largest.prose:
+            break
+        furniture.remove(largest)
+        chars, inside = _outside_furniture(largest)
+        rest += chars
+        furniture += inside
+    for node in furniture:
+        node.dropped = True
+
+
 def _nodes(root: Node) -> list[Node]:
     """All nodes that aren't dropped, parents first."""
     found = [root]
@@ -169,6 +209,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    _drop_furniture(_nodes(builder.root))
     nodes = _nodes(builder.root)
     _measure(nodes)
     best = max(nodes, key=lambda n: n.density_sum or n.density / 1e9)

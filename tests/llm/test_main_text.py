@@ -24,6 +24,11 @@ PAGES = {
     <div class=post><h2>Title</h2><p>{LONG}</p><p>{LONG}</p><p>End.</p></div>
     <div><ul><li><a href=4>Older posts of this site</a></li><li><a href=5>x</a></li></ul></div>""":
         " ".join(f"Title {LONG} {LONG} End.".split()),
+    # Names with a furniture word, and a form, around the whole article.
+    f"""<body><p>Tagline</p><div class="content has-sidebar"><article><h1>Title</h1><p>{LONG}</p><p>{LONG}</p>
+    </article><div class="sidebar"><p>{LONG}</div></div>""": " ".join(f"Title {LONG} {LONG}".split()),
+    f"""<body><form action=/><div class="post share"><h1>Title</h1><p>{LONG}</p><p>{LONG}</p>
+    <div class="share">Tell others</div></div></form>""": " ".join(f"Title {LONG} {LONG}".split()),
     "<div>" * 3000 + "deep": "deep",
 }
 
