@@ -3,17 +3,18 @@
 Each source is cut into blocks of equal text volume.  Block k of a source with
 share w may start no earlier than slot k / w and must be placed by slot
 (k + 1) / w; serving the earliest deadline first meets all of them, so at
-every slot each source has had its share to within one block.
+every slot each source has had its share to within one block, however long the
+corpus is.
 
-Shares are whole numbers of slots in a repeating round, so one round of the
-schedule, whatever the corpus size, places any number of blocks.  When a source
-runs out, the others go on in their own proportions: every document is placed
-exactly once.
+When a source has had all its text, the others go on in their own proportions:
+every document is placed exactly once.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from fixturelens.llm.tables import with_totals_before
 
 BLOCK_BYTES = 1 << 16
-ROUND_SLOTS = 1000
+# The schedule is joined in pieces of so many blocks of a source.
+PIECE_BLOCKS = 1024
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, weights: dict[str, float] | None = None,
@@ -58,59 +60,47 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: dict[str, float]
     blocks = {r["stream"]: -(-r["total"] // block_bytes) for r in streams}
     base = {r["stream"]: r["base"] for r in streams}
     plan = spark.createDataFrame(
-        [(s, base[s], *stretch) for s, *stretch in schedule(share, blocks)],
-        "stream string, base long, first long, last long, start long, slots int, places array<int>")
-    block = f"(volume_before - base) div {block_bytes}"
-    return (ordered.join(F.broadcast(plan), "stream")  # sources times stretches, no corpus rows
-            .where(f"{block} >= first and {block} < last")
-            .withColumn("ahead", F.expr(f"{block} - first"))
+        [(s, k // PIECE_BLOCKS, places[k:k + PIECE_BLOCKS].tolist())
+         for s, places in schedule(share, blocks).items() for k in range(0, len(places), PIECE_BLOCKS)],
+        "stream string, piece long, places array<long>")
+    bases = spark.createDataFrame([*base.items()], "stream string, base long")
+    return (ordered.join(F.broadcast(bases), "stream")
+            .withColumn("block", F.expr(f"(volume_before - base) div {block_bytes}"))
+            .withColumn("piece", F.expr(f"block div {PIECE_BLOCKS}"))
+            .join(F.broadcast(plan), ["stream", "piece"])  # 8 bytes a block, no corpus rows
             .select("doc_id", "source", F.col("position.at").alias("position"), "volume",
-                    F.expr("start + (ahead div size(places)) * slots "
-                           "+ places[cast(ahead % size(places) as int)]").alias("slot"),
+                    F.expr(f"places[cast(block % {PIECE_BLOCKS} as int)]").alias("slot"),
                     (F.col("volume_before") - F.col("base")).alias("volume_before")))
 
 
-def quotas(share: dict[str, float], slots: int = ROUND_SLOTS) -> dict[str, int]:
-    """Whole slots per round, in proportion to the shares, at least one each."""
-    total = sum(share.values())
-    return {s: max(1, round(slots * w / total)) for s, w in share.items()}
+def schedule(share: dict[str, float], blocks: dict[str, int]) -> dict[str, array]:
+    """The slots of each source's blocks, in order.
 
-
-def one_round(quota: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of each source's blocks in one round, earliest deadline first."""
-    slots = sum(quota.values())
-    waiting = sorted((0, s, 0) for s in quota)  # release slot, source, block
-    ready: list[tuple[int, str, int]] = []
-    places: dict[str, list[int]] = {s: [] for s in quota}
-    for slot in range(slots):
-        while waiting and waiting[0][0] <= slot:
-            _, s, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(k + 1) * slots // quota[s]), s, k))
-        _, s, k = heapq.heappop(ready)
+    Releases and deadlines are in units in which a source gets ``share`` blocks;
+    a slot takes the longer the fewer sources have text left.  A source without
+    a share comes after the others.
+    """
+    least = max(share.values(), default=0) * 1e-12 or 1.0
+    share = {s: max(share[s], least) for s in blocks if blocks[s]}
+    ends = sorted((blocks[s] / w, s) for s, w in share.items())
+    rates = [*accumulate(share[s] for _, s in reversed(ends))][::-1]
+    waiting = [(0.0, s) for s in sorted(share)]  # release, source
+    ready: list[tuple[float, str]] = []  # deadline, source
+    places = {s: array("q") for s in share}
+    time, ended = 0.0, 0
+    for slot in range(sum(blocks.values())):
+        left = 1.0  # of this slot
+        while ended < len(ends) and (ends[ended][0] - time) * rates[ended] <= left:
+            left -= (ends[ended][0] - time) * rates[ended]
+            time = ends[ended][0]
+            ended += 1
+        if ended < len(ends):
+            time += left / rates[ended]
+        while waiting and (waiting[0][0] < time or not ready):
+            _, s = heapq.heappop(waiting)
+            heapq.heappush(ready, ((len(places[s]) + 1) / share[s], s))
+        _, s = heapq.heappop(ready)
         places[s].append(slot)
-        if k + 1 < quota[s]:
-            heapq.heappush(waiting, ((k + 1) * slots // quota[s], s, k + 1))
+        if len(places[s]) < blocks[s]:
+            heapq.heappush(waiting, (len(places[s]) / share[s], s))
     return places
-
-
-def schedule(share: dict[str, float], blocks: dict[str, int]):
-    """Stretches (source, first block, end block, first slot, slots a round, places).
-
-    A stretch ends when one of its sources has no block left.
-    """
-    done, start = dict.fromkeys(blocks, 0), 0
-    active = {s for s in blocks if blocks[s]}
-    quota = quotas({s: share[s] for s in active})
-    while active:
-        places = one_round({s: quota[s] for s in active})
-        slots = sum(map(len, places.values()))
-        left = {s: blocks[s] - done[s] for s in active}
-        # The slot at which a source would need a block that it doesn't have.
-        end = min((left[s] // quota[s]) * slots + places[s][left[s] % quota[s]] for s in active)
-        for s in sorted(active):
-            used = end // slots * quota[s] + sum(p < end % slots for p in places[s])
-            if used:
-                yield s, done[s], done[s] + used, start, slots, places[s]
-            done[s] += used
-        start += end
-        active = {s for s in active if done[s] < blocks[s]}

@@ -3,29 +3,34 @@
 from __future__ import annotations
 
 import random
-from itertools import accumulate
 
-from fixturelens.llm.mixing import mix_sources, one_round, schedule
+from fixturelens.llm.mixing import mix_sources, schedule
+
+
+def furthest_off(share, places, slots):
+    """The most blocks by which a source is ahead of or behind its share."""
+    total = sum(share.values())
+    return max(max(abs(k - p * w / total), abs(k + 1 - (p + 1) * w / total))
+               for s, w in share.items() for k, p in enumerate(places[s]) if p < slots)
 
 
 def test_each_source_stays_within_one_block_of_its_share():
     chance = random.Random(3)
-    for _ in range(30):
-        quota = {f"s{k}": chance.choice([1, 2, 7, 40, 200]) for k in range(chance.randint(1, 9))}
-        places, slots = one_round(quota), sum(quota.values())
-        assert sorted(p for ps in places.values() for p in ps) == list(range(slots))
-        for s, ps in places.items():
-            had = list(accumulate(p in set(ps) for p in range(slots)))
-            assert all(abs(n - (t + 1) * quota[s] / slots) < 1 for t, n in enumerate(had))
+    cases = [{f"s{k}": chance.choice([1, 2, 7, 40, 200, chance.random()]) for k in range(chance.randint(1, 9))}
+             for _ in range(30)]
+    cases += [{"a": 1 / 3, "b": 2 / 3}, {"big": 0.5} | {f"s{k}": 0.0001 for k in range(5000)}]
+    for share in cases:
+        slots = 60_000
+        blocks = {s: int(slots * w / sum(share.values())) + 2 for s, w in share.items()}
+        assert furthest_off(share, schedule(share, blocks), slots) < 1 + 1e-6
 
 
 def test_every_block_gets_its_own_slot():
     blocks = {"a": 5000, "b": 40, "c": 1, "d": 0, "e": 700}
-    taken = []
-    for _, first, last, start, slots, places in schedule(dict.fromkeys(blocks, 1.0), blocks):
-        taken += [start + k // len(places) * slots + places[k % len(places)]
-                  for k in range(last - first)]
-    assert sorted(taken) == list(range(sum(blocks.values())))
+    for share in (dict.fromkeys(blocks, 1.0), {"a": 0.0, "b": 3.0, "c": 0.1, "d": 1.0, "e": 0.0}):
+        places = schedule(share, blocks)
+        assert all(len(places.get(s, ())) == n for s, n in blocks.items())
+        assert sorted(p for ps in places.values() for p in ps) == list(range(sum(blocks.values())))
 
 
 def test_documents_are_mixed_and_kept(spark, documents):
