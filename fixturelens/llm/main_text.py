@@ -43,6 +43,8 @@ ARTICLE = {"article", "main"}
 CLOSES = {"li": ["li"], "dt": ["dt", "dd"], "dd": ["dt", "dd"], "td": ["td", "th"], "th": ["td", "th"],
           "tr": ["td", "th", "tr"]}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that may list links to other pages beside the article's own blocks.
+LINK_LISTS = {"ul", "ol", "dl", "table", "div", "section"}
 LISTS = {"ul", "ol", "dl", "table"}
 
 
@@ -216,16 +218,20 @@ def main_text(html: str | None) -> str:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    threshold = min(n.density for n in path)
-    # A marked article around the core is taken whole.
+    # A marked element around the core is a hint: nothing outside belongs to the article.
     marked = [k for k, n in enumerate(path) if n.tag in ARTICLE]
     if marked:
-        return " ".join(_blocks(path[marked[-1]]))
-    whole = {id(best)}
-    for node in path[1:]:
-        node.content = [c for c in node.content if isinstance(c, str) or id(c) in whole
-                        or c.density >= threshold and c.link_chars * 2 < c.chars]
-        whole.add(id(node))
+        del path[marked[-1] + 1:]
+    threshold = min(n.density for n in path)
+
+    def belongs(node: Node) -> bool:
+        if not node.link_tags and (marked or node.tag in HEADINGS):
+            return True
+        return node.density >= threshold and node.link_chars * 2 < node.chars
+
+    best.content = [c for c in best.content if isinstance(c, str) or c.tag not in LINK_LISTS or belongs(c)]
+    for inner, node in zip(path, path[1:]):
+        node.content = [c for c in node.content if isinstance(c, str) or c is inner or belongs(c)]
     return " ".join(_blocks(path[-1]))
 
 

@@ -29,6 +29,11 @@ PAGES = {
     </article><div class="sidebar"><p>{LONG}</div></div>""": " ".join(f"Title {LONG} {LONG}".split()),
     f"""<body><form action=/><div class="post share"><h1>Title</h1><p>{LONG}</p><p>{LONG}</p>
     <div class="share">Tell others</div></div></form>""": " ".join(f"Title {LONG} {LONG}".split()),
+    # A marked element with unnamed links and teasers beside the article.
+    f"""<body><main><div><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div>
+    <ul><li><a href=1>Another page of this site</a><li><a href=2>And one more</a></ul>
+    <div><div><a href=3>Third page</a><p>What it says.</p></div><div><a href=4>Fourth</a><p>More.</p></div></div>
+    </main>""": " ".join(f"Title {LONG} {LONG}".split()),
     "<div>" * 3000 + "deep": "deep",
 }
 
