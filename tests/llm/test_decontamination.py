@@ -16,7 +16,7 @@ def test_equals_all_pairs(spark, documents, monkeypatch, broadcast_rows):
     monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
     chance = random.Random(8)
     word = lambda: chance.choice("alpha Beta gamma délta".split()) + str(chance.randrange(50))
-    items = [(k, " ".join(word() for _ in range(chance.choice([2, 5, 9, 15, 60])))) for k in range(30)]
+    items = [(k, " ".join(word() for _ in range(chance.choice([1, 2, 4, 5, 9, 15, 60])))) for k in range(30)]
     items += [(50, None), (51, ""), (None, "a null id of an item here"), items[4], items[4],
               (items[4][0], "another text under the same id now")]
     rows = []
@@ -32,9 +32,9 @@ def test_equals_all_pairs(spark, documents, monkeypatch, broadcast_rows):
              (201, " ".join([word() for _ in range(30_000)] + [items[6][1]]))]
     expected = set()
     for doc_id, text in rows:
-        own = shingles(text)
         for item_id, item in items:
-            wanted = shingles(item)
+            size = min(5, len((item or "").split()) or 5)
+            own, wanted = shingles(text, size), shingles(item, size)
             if wanted and 100 * len(wanted & own) >= 75 * len(wanted):
                 expected.add((doc_id, item_id, len(wanted), len(wanted & own)))
     docs = documents(rows).selectExpr("*", "1 as hash", "2 as item_id")

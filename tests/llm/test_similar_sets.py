@@ -8,9 +8,9 @@ import re
 from fixturelens.llm.similar_sets import similar_documents
 
 
-def shingles(text):
+def shingles(text, size=5):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
 def brute_force(rows):
