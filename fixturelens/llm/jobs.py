@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixturelens.llm import (decontamination, line_dedup, main_text, mixing, quality_model,
-                             quality_rules, sharding, similar_sets, token_counts, token_records)
+                             quality_rules, repeated_passages, sharding, similar_sets, token_counts,
+                             token_records)
 from fixturelens.llm.tables import read_table
 from fixturelens.session import new_scratch_path
 
@@ -84,3 +85,10 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Words and tokens of each document."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts.documents_token_counts(read_table(spark, root, "documents"), model)
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """How many words each document loses to passages of earlier ones, and a digest of the rest."""
+    kept = repeated_passages.remove_repeated_passages(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
