@@ -1,6 +1,6 @@
 """Remove passages of 13 words and more that an earlier document already has.
 
-Every window of 13 words is named by its anchor: the three words in it with the
+Every window of 13 words is named by its anchor: the four words in it with the
 smallest hash.  Equal windows have equal anchors, and neighbouring windows
 mostly share theirs, so a text falls into short stretches with one anchor each.
 
@@ -30,7 +30,7 @@ from fixturelens.llm.fm_index import FmIndex
 from fixturelens.llm.text import Words, mixed, portions, windows, word_hashes, words_of
 
 WINDOW = 13
-ANCHOR = 3
+ANCHOR = 4
 #: Words of the distinct stretches that are indexed at a time.
 SHARD_WORDS = 1 << 19
 
