@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixturelens.llm.fm_index import FmIndex
-from fixturelens.llm.text import Words, mixed, portions, windows, word_hashes, words_of
+from fixturelens.llm.text import (Words, joined_words, mixed, portions, windows, word_hashes,
+                                  words_of)
 
 WINDOW = 13
 ANCHOR = 4
@@ -185,21 +186,11 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         change[repeated + WINDOW] -= 1
         kept = np.cumsum(change[:-1]) == 0
 
-        # Kept words, each followed by one space, and where each text's begin.
-        size = (words.ends - words.starts + 1)[kept]
-        end = np.cumsum(size)
-        source = np.arange(size.sum()) + np.repeat(words.starts[kept] - end + size, size)
-        data = np.append(words.data, np.uint8(32))[source]
-        data[end - 1] = 32
-        before = np.append(0, np.cumsum(kept))[words.first]
-        cuts = np.append(0, end)[before].tolist()
-        data = data.tobytes()
         count = np.diff(words.first)
         yield pa.RecordBatch.from_arrays(
             [part["doc_id"], pa.array(count.astype(np.int64)),
-             pa.array((count - np.diff(before)).astype(np.int64)),
-             pa.array([data[a:max(a, b - 1)].decode() for a, b in zip(cuts, cuts[1:])],
-                      pa.string())],
+             pa.array(np.diff(np.append(0, np.cumsum(~kept))[words.first])),
+             joined_words(words, kept)],
             ["doc_id", "n_words", "n_removed", "text"])
 
 

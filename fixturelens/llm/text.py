@@ -136,3 +136,15 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
             yield found[new]
         else:
             yield windows(hashes[start:end], end - start) if end > start else hashes[:0]
+
+
+def joined_words(words: Words, kept: np.ndarray) -> pa.Array:
+    """Each text's ``kept`` words (one flag per word), joined by one space."""
+    size = (words.ends - words.starts + 1)[kept]
+    end = np.cumsum(size)
+    source = np.arange(size.sum()) + np.repeat(words.starts[kept] - end + size, size)
+    data = np.append(words.data, np.uint8(32))[source]
+    data[end - 1] = 32
+    before = np.append(0, np.cumsum(kept))[words.first]
+    cuts, data = np.append(0, end)[before].tolist(), data.tobytes()
+    return pa.array([data[a:max(a, b - 1)].decode() for a, b in zip(cuts, cuts[1:])], pa.string())
