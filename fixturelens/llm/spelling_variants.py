@@ -24,7 +24,7 @@ MIN_LETTERS = 7
 MIN_COUNT = 2
 #: A form is so many times as frequent as its variant.
 MUCH_MORE_OFTEN = 10
-#: Words on which the upper trees are fitted, and words for each of their boxes.
+#: Words, about, on which the upper trees are fitted, and words for each of their boxes.
 SAMPLE = 50_000
 BOX_WORDS = 20_000
 
@@ -214,8 +214,10 @@ def group_spellings(spark: SparkSession, occurrences: DataFrame,
     words = stored(spark, occurrences.where(F.length("word") >= min_letters)
                    .groupBy("word").agg(F.count("*").alias("n"))
                    .where(F.col("n") >= min_count), "words")
-    sample = [r[0] for r in words.select("word").orderBy(F.xxhash64("word")).limit(SAMPLE).collect()]
-    box = max(8, len(sample) * BOX_WORDS // max(1, words.count()))
+    total = max(1, words.count())
+    drawn = words.where(F.pmod(F.xxhash64("word"), F.lit(total)) < SAMPLE)
+    sample = [r[0] for r in drawn.select("word").collect()]
+    box = max(8, len(sample) * BOX_WORDS // total)
     trees = {length: KdTree(_counts(_letters([sample[k] for k in rows], length)), box)
              for length, rows in _by_length(sample).items()}
     near = (words.mapInArrow(_dealt(trees), "length long, box long, word string, n long, home boolean")
