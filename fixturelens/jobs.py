@@ -103,21 +103,23 @@ def unique_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_export_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted export rows not yet in the history, with continuing ids."""
+    """Accepted export rows with ids that continue the history's."""
     return merge.new_snapshot_rows(read_snapshots(spark, root),
                                    classified_export_lines(spark, root))
 
 
-def merge_export_into_tracker(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the new export rows into the history and store the merged table.
+def merge_export_into_tracker(spark: SparkSession, root: str,
+                              store: str | None = None) -> DataFrame:
+    """Merge the export rows into the tracker published in ``store`` and return it.
 
-    The merged history is written as a new table version below the scratch
-    folder (the input history is left as it was) and returned.
+    A new store starts from the history of ``root``, which stays as it is; by
+    default each call starts one below the scratch folder.  Files that the
+    tracker in ``store`` holds already are not merged again.
     """
-    merged = merge.merge_history(read_snapshots(spark, root), new_export_rows(spark, root))
-    path = new_scratch_path(spark, "tracker-snapshots")
-    merge.write_history(merged, path)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+    store = store or new_scratch_path(spark, "tracker")
+    tracker.start_tracker(spark, store, read_snapshots(spark, root))
+    tracker.import_lines(spark, store, classified_export_lines(spark, root))
+    return tracker.published_history(spark, store)
 
 
 def load_export_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,8 +129,9 @@ def load_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     below the scratch folder) with file, line number and reason.
     """
     path = new_scratch_path(spark, "classified-folder")
-    export.write_classified(export.classify_lines(read_export_folder(spark, folder)), path)
-    accepted = spark.read.parquet(path).where(F.col("status") == export.ACCEPTED)
+    lines = export.write_classified(
+        export.classify_lines(read_export_folder(spark, folder)), path)
+    accepted = lines.where(F.col("status") == export.ACCEPTED)
     return accepted.select("file_name", "line_no", *export.IMPORT_COLUMNS[1:])
 
 

@@ -2,7 +2,8 @@
 
 * ``number_rows``       consecutive 1..N ranks by (received_at, file_name,
                         line_no) without sending a file to one task.
-* ``new_snapshot_rows`` accepted export rows of files not applied yet, with
+* ``deliveries``        which files arrived, by full path and time.
+* ``new_snapshot_rows`` accepted export rows of deliveries not applied yet, with
                         surrogate ids continuing the history's.
 * ``merge_history``     union with the history, then one row per
                         (fixture_id, tracking_date): the last one loaded.
@@ -11,10 +12,10 @@
 * ``refresh_evaluation`` bring the one-row-per-fixture evaluation set up to
                         date from the new rows only.
 
-Re-running a merge with the same files changes nothing.  The history holds only
-the last part of a file's path, so a delivery counts as loaded by its rows: if
-the history has one of them from that file and time, or if another file of the
-same time, and later ones, have replaced them all.
+A snapshot row holds only the last part of its file's path, so a history can't
+tell which files it was made from.  Whoever merges keeps the applied deliveries
+beside the history (the published tracker and the continuous import do) and
+passes them on; merging the same files again then changes nothing.
 """
 
 from __future__ import annotations
@@ -59,29 +60,13 @@ def number_rows(df: DataFrame, order: Sequence[str] = ARRIVAL_ORDER,
             .drop("_bucket", "_offset"))
 
 
-def applied_files(history: DataFrame) -> DataFrame:
-    """(source_file_name, imported_at) of every delivery already loaded."""
-    return (history.filter(F.col("source_file_name").isNotNull())
-            .select("source_file_name", "imported_at").distinct())
+def deliveries(lines: DataFrame, arrived: str = "received_at") -> DataFrame:
+    """(file_name, received_at) of every file in ``lines``.
 
-
-def loaded_deliveries(history: DataFrame, accepted: DataFrame) -> DataFrame:
-    """(file_name, imported_at) of the deliveries in ``accepted`` already in the history."""
-    keys = ["fixture_id", "tracking_date"]
-    rows = accepted.select("file_name", "source_file_name", "imported_at", *keys)
-    held = (history.select(*keys, F.col("source_file_name").alias("_file"),
-                           F.col("imported_at").alias("_time"))
-            .join(rows.select(*keys).distinct(), keys, "left_semi"))
-    own = F.coalesce((F.col("_file") == F.col("source_file_name"))
-                     & (F.col("_time") == F.col("imported_at")), F.lit(False))
-    per_row = rows.join(held, keys, "left").groupBy("file_name", "imported_at", *keys).agg(
-        F.max(own).alias("own"),
-        F.max(F.coalesce(F.col("_time") >= F.col("imported_at"), F.lit(False))).alias("covered"),
-        F.max(F.coalesce(F.col("_time") == F.col("imported_at"), F.lit(False))).alias("tied"))
-    return (per_row.groupBy("file_name", "imported_at")
-            .agg(F.max("own").alias("own"), F.min("covered").alias("covered"),
-                 F.max("tied").alias("tied"))
-            .where("own or covered and tied").select("file_name", "imported_at"))
+    A file sent again at another time, or of the same name in another folder, is
+    another delivery.
+    """
+    return lines.select("file_name", F.col(arrived).alias("received_at")).distinct()
 
 
 def max_id(history: DataFrame) -> int:
@@ -93,22 +78,19 @@ def max_id(history: DataFrame) -> int:
 def new_snapshot_rows(history: DataFrame, classified: DataFrame,
                       base_id: int | None = None,
                       applied: DataFrame | None = None) -> DataFrame:
-    """Accepted lines of files not applied yet, as tracker rows with ids.
+    """Accepted lines of deliveries not applied yet, as tracker rows with ids.
 
     ``classified`` is the output of ``sources.export.classify_lines``.  Each
     new row gets id = base_id + its rank by (received_at, file_name, line_no)
     among the new rows; base_id defaults to the history's largest id.
-    ``applied`` lists the deliveries already loaded (one row per file, as
-    ``applied_files``); by default ``loaded_deliveries`` finds them.
+    ``applied`` has the ``deliveries`` merged before; by default there are none.
     """
-    accepted = classified.filter(F.col("reject_reason").isNull())
+    fresh = classified.filter(F.col("reject_reason").isNull())
     if "status" in classified.columns:
-        accepted = accepted.filter(F.col("status") == "accepted")
-    if applied is None:
-        fresh = accepted.join(loaded_deliveries(history, accepted),
-                              ["file_name", "imported_at"], "left_anti")
-    else:
-        fresh = accepted.join(applied, ["source_file_name", "imported_at"], "left_anti")
+        fresh = fresh.filter(F.col("status") == "accepted")
+    if applied is not None:
+        fresh = fresh.join(applied.select("file_name", "received_at"),
+                           ["file_name", "received_at"], "left_anti")
     base = max_id(history) if base_id is None else base_id
     numbered = number_rows(fresh)
     return numbered.withColumn("id", F.lit(base).cast("long") + F.col("row_number"))

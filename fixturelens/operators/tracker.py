@@ -5,6 +5,10 @@ then adds one row to ``runs``.  That row publishes it: readers take each
 tracking day from the latest published run that holds it.  A run that fails
 earlier leaves nothing that readers see, and is simply repeated.  One import
 at a time may publish to a store.
+
+The deliveries behind each run are kept beside it, by full path and time.  A file
+that arrives late is imported by the next run of its day; one that was imported
+before is passed over.
 """
 
 from __future__ import annotations
@@ -44,9 +48,18 @@ def published_history(spark: SparkSession, store: str, version: int | None = Non
                      "left_semi").select(*SNAPSHOT_COLUMNS)
 
 
-def _publish(spark: SparkSession, store: str, rows: DataFrame, version: int,
+def imported_deliveries(spark: SparkSession, store: str) -> DataFrame:
+    """(file_name, received_at) of every delivery in the published tracker."""
+    published = published_runs(spark, store).select("run")
+    return (spark.read.schema("file_name string, received_at timestamp, run string")
+            .parquet(f"{store}/deliveries").join(F.broadcast(published), "run", "left_semi")
+            .select("file_name", "received_at"))
+
+
+def _publish(spark: SparkSession, store: str, rows: DataFrame, deliveries: DataFrame, version: int,
              import_batch_id: str | None, rows_imported: int, last_id: int) -> None:
     run = f"r{uuid.uuid4().hex}"
+    deliveries.write.parquet(f"{store}/deliveries/run={run}")
     path = f"{store}/snapshots/run={run}"
     merge.write_history(rows, path)
     days = [r[0] for r in spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
@@ -58,30 +71,47 @@ def _publish(spark: SparkSession, store: str, rows: DataFrame, version: int,
 def start_tracker(spark: SparkSession, store: str, snapshots: DataFrame) -> None:
     """Publish ``snapshots``, one row per fixture and day, unless ``store`` has a tracker."""
     if not path_exists(spark, f"{store}/runs/_SUCCESS"):
-        _publish(spark, store, unique_snapshots(snapshots), 0, None, 0, merge.max_id(snapshots))
+        none = spark.createDataFrame([], "file_name string, received_at timestamp")
+        _publish(spark, store, unique_snapshots(snapshots), none, 0, None, 0,
+                 merge.max_id(snapshots))
 
 
-def import_day(spark: SparkSession, store: str, classified: DataFrame,
-               import_batch_id: str) -> Row:
-    """Merge one day's classified export lines into the tracker and publish it.
+def import_lines(spark: SparkSession, store: str, classified: DataFrame,
+                 import_batch_id: str | None = None) -> int:
+    """Merge classified export lines into the tracker, publish it, and return the version.
 
-    Returns the day's row of ``runs``.  A day that was imported before changes
-    nothing.
+    Only deliveries that the tracker doesn't hold yet are merged.  Without any,
+    nothing is published, unless ``import_batch_id`` names a day without a run.
     """
     runs = published_runs(spark, store)
-    done = runs.where(F.col("import_batch_id") == import_batch_id).first()
-    if done:
-        return done
     last = runs.orderBy(F.desc("version")).first()
-    day = classified.where((F.col("import_batch_id") == import_batch_id)
-                           & F.col("reject_reason").isNull())
+    arrived = merge.deliveries(classified).join(
+        imported_deliveries(spark, store), ["file_name", "received_at"], "left_anti")
+    known = import_batch_id is None or not runs.where(
+        F.col("import_batch_id") == import_batch_id).isEmpty()
+    if known and arrived.isEmpty():
+        return last["version"]
+    fresh = classified.join(arrived, ["file_name", "received_at"], "left_semi").where(
+        F.col("reject_reason").isNull())
     history = published_history(spark, store)
-    nothing = spark.createDataFrame([], "source_file_name string, imported_at timestamp")
-    new_rows = merge.new_snapshot_rows(
-        history, day, last["last_id"], applied=nothing).select(*SNAPSHOT_COLUMNS)
-    imported = day.agg(F.count("*").alias("rows"),
-                       F.collect_set("tracking_date").alias("days")).first()
+    new_rows = merge.new_snapshot_rows(history, fresh, last["last_id"]).select(*SNAPSHOT_COLUMNS)
+    imported = fresh.agg(F.count("*").alias("rows"),
+                         F.collect_set("tracking_date").alias("days")).first()
     touched = history.where(F.col("tracking_date").isin(imported["days"]))
-    _publish(spark, store, unique_snapshots(touched.unionByName(new_rows)), last["version"] + 1,
-             import_batch_id, imported["rows"], last["last_id"] + imported["rows"])
-    return published_runs(spark, store).where(F.col("import_batch_id") == import_batch_id).first()
+    _publish(spark, store, unique_snapshots(touched.unionByName(new_rows)), arrived,
+             last["version"] + 1, import_batch_id, imported["rows"],
+             last["last_id"] + imported["rows"])
+    return last["version"] + 1
+
+
+def import_day(spark: SparkSession, store: str, classified: DataFrame,
+               import_batch_id: str) -> Row:
+    """Import what one delivery day brought and publish the tracker.
+
+    Returns the day's latest version and how many rows it has brought so far, as
+    ``version`` and ``rows_imported``.  Repeating a day changes nothing.
+    """
+    of_day = F.col("import_batch_id") == import_batch_id
+    import_lines(spark, store, classified.where(of_day), import_batch_id)
+    return published_runs(spark, store).where(of_day).agg(
+        F.max("version").alias("version"), F.sum("rows_imported").alias("rows_imported")).first()

@@ -204,14 +204,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 ACCEPTED, REJECTED = "accepted", "rejected"
 
 
-def write_classified(classified: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_classified(classified: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Store classified lines in two folders, ``status=accepted`` and
     ``status=rejected`` (the quarantine), in one write.
 
-    Readers filtering on ``status`` then open only their half.
+    Readers filtering on ``status`` then open only their half.  Returns the
+    stored lines, also when there are none.
     """
     status = F.when(F.col("reject_reason").isNull(), ACCEPTED).otherwise(REJECTED)
-    classified.withColumn("status", status).write.mode(mode).partitionBy("status").parquet(path)
+    kept = classified.withColumn("status", status)
+    kept.write.mode(mode).partitionBy("status").parquet(path)
+    return classified.sparkSession.read.schema(kept.schema).parquet(path)
 
 
 def _only(classified: DataFrame, status: str) -> DataFrame:

@@ -4,17 +4,21 @@ Export files land in a folder as Parquet files of ``export_lines`` rows, one
 landed file per delivered export file.  A file-source stream picks them up
 oldest first and ``foreachBatch`` applies each micro-batch:
 
-1. validate the lines (``sources.export.classify_lines``) and store them;
-2. write the rejected lines with their reason to ``quarantine/``;
-3. number the accepted rows of deliveries not applied yet, continuing from
-   the id high-water mark, append them to ``deltas/`` (the history is never
-   rewritten) and record the deliveries in ``applied/``;
+1. drop the lines of deliveries applied before and record the others in
+   ``applied/``, by full path and arrival time;
+2. validate the lines (``sources.export.classify_lines``) and store them; the
+   rejected ones with their reason are the quarantine;
+3. number the accepted rows, continuing from the id high-water mark, and
+   append them to ``deltas/`` (the history is never rewritten);
 4. write per-batch load counts (as the daily import check) to ``counts/``;
 5. re-rank only the fixtures the batch touched: their current evaluation
    row competes with their new rows, and the winners go to
    ``evaluation-delta/``;
 6. commit: write the batch's ledger row.
 
+With ``by_day`` each delivery day in a micro-batch is a batch of its own,
+applied and committed in ascending order.
+
 The evaluation set is a base table plus the deltas of the batches committed
 after it: a fixture's current row is its row in the newest such delta, else
 its base row.  When those deltas hold more than ``compact_ratio`` times the
@@ -23,19 +27,20 @@ batch therefore costs work in proportion to its own rows plus one scan of
 the current rows for its touched fixtures, never a rewrite of the whole set
 (except for the occasional fold).
 
-Every output of a batch lives under a folder named by its batch id and is
-written in overwrite mode, so a batch replayed after a failure (Spark re-runs
-the last uncommitted batch with the same id) replaces its own partial output;
-a batch already in the ledger is skipped.  Readers only look at batches up
-to the last committed one.  Stream progress is kept in the checkpoint
-folder, so a restart resumes with the files not yet applied.
+Batches are numbered by their commits.  Every output lives under a folder named
+by that number and is written in overwrite mode, so a batch that failed before
+its commit leaves only what the next attempt replaces.  Spark may hand out a
+micro-batch again after it was committed; its deliveries are known then, and
+nothing happens.  Readers only look at batches up to the last committed one.
+Stream progress is kept in the checkpoint folder, so a restart resumes with the
+files not yet applied.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -51,10 +56,12 @@ from fixturelens.sources import export
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
+    T.StructField("import_batch_id", T.StringType()),
     T.StructField("files", T.LongType()),
     T.StructField("accepted", T.LongType()),
     T.StructField("rejected", T.LongType()),
     T.StructField("last_id", T.LongType()),
+    T.StructField("applied_to", T.StringType()),
     T.StructField("base_path", T.StringType()),
     T.StructField("base_batch", T.LongType()),
     T.StructField("base_rows", T.LongType()),
@@ -62,12 +69,15 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 APPLIED_SCHEMA = T.StructType([
-    T.StructField("source_file_name", T.StringType()),
-    T.StructField("imported_at", T.TimestampType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
 ])
 
 BATCH_FIELD = T.StructField("batch_id", T.LongType())
 
+QUARANTINE_SCHEMA = ("line_id bigint, file_name string, line_no int, reject_reason string, "
+                     "batch_id bigint, status string")
+
 # Fold the evaluation deltas into a new base once they hold more rows than
 # this share of the base.
 COMPACT_RATIO = 0.25
@@ -78,7 +88,7 @@ class ImportState:
     """Folders of one continuous import (all on shared storage).
 
     ``history`` is the snapshot table the import starts from; ``state`` holds
-    the deltas, quarantine, counts, evaluation base and deltas, and the ledger.
+    the classified lines, deltas, counts, evaluation base and deltas, and the ledger.
     ``initial_evaluation`` may name an evaluation table already built from
     ``history`` (on shared storage); the import then starts from it instead
     of building its own.
@@ -101,7 +111,7 @@ class EvaluationView:
     last_batch: int
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as error:  # a folder nothing was committed to yet
@@ -129,14 +139,11 @@ def initial_base_path(state: ImportState) -> str:
 
 
 def ensure_started(spark: SparkSession, state: ImportState) -> None:
-    """Write the evaluation set and the delivery list of the starting history once."""
+    """Write the evaluation set of the starting history once."""
     if state.initial_evaluation is None and not path_exists(
             spark, initial_base_path(state) + "/_SUCCESS"):
         ev.build_evaluation(spark, ev.derive(latest_per_fixture(_history(spark, state))),
                             initial_base_path(state), mode="overwrite")
-    if not path_exists(spark, state.path("applied-base", "_SUCCESS")):
-        (merge.applied_files(_history(spark, state))
-         .write.mode("overwrite").parquet(state.path("applied-base")))
 
 
 def committed_view(spark: SparkSession, state: ImportState,
@@ -175,14 +182,38 @@ def current_evaluation(spark: SparkSession, state: ImportState) -> DataFrame:
     return ev.with_league_groups(current_rows(spark, state, committed_view(spark, state)))
 
 
-def applied_deliveries(spark: SparkSession, state: ImportState,
-                       view: EvaluationView) -> DataFrame:
-    """(source_file_name, imported_at) of every delivery loaded so far."""
-    base = spark.read.schema(APPLIED_SCHEMA).parquet(state.path("applied-base"))
-    batches = _between(_read_or_empty(spark, state.path("applied"),
-                                      T.StructType(APPLIED_SCHEMA.fields + [BATCH_FIELD])),
-                       -1, view.last_batch)
-    return base.unionByName(batches.select(*APPLIED_SCHEMA.fieldNames()))
+def applied_deliveries(spark: SparkSession, state: ImportState, last_batch: int) -> DataFrame:
+    """(file_name, received_at) of every delivery applied up to ``last_batch``."""
+    schema = T.StructType(APPLIED_SCHEMA.fields + [BATCH_FIELD])
+    return _between(_read_or_empty(spark, state.path("applied"), schema),
+                    -1, last_batch).select(*APPLIED_SCHEMA.fieldNames())
+
+
+def quarantine(spark: SparkSession, state: ImportState) -> DataFrame:
+    """Rejected lines of every committed batch, with their reason."""
+    lines = _read_or_empty(spark, state.path("classified"), QUARANTINE_SCHEMA)
+    return export.quarantined_lines(
+        _between(lines, -1, committed_view(spark, state).last_batch))
+
+
+def import_ledger(spark: SparkSession, state: ImportState) -> DataFrame:
+    """What each delivery day brought to an import that runs ``by_day``.
+
+    Per day: its files, the lines accepted and rejected, the largest snapshot id
+    after it and all earlier days, and the evaluation it was applied to.  Files
+    that arrived after their day was committed count in their own day.
+    """
+    days = ledger(spark, state).groupBy("import_batch_id").agg(
+        F.sum("files").alias("files"), F.sum("accepted").alias("accepted_lines"),
+        F.sum("rejected").alias("rejected_lines"),
+        F.min(F.col("last_id") - F.col("accepted")).alias("before"),
+        F.min_by("applied_to", "batch_id").alias("evaluation_base"))
+    # One row per calendar day.
+    so_far = Window.orderBy("import_batch_id")
+    start = F.min("before").over(Window.partitionBy())
+    return days.select(
+        "import_batch_id", "files", "accepted_lines", "rejected_lines",
+        (start + F.sum("accepted_lines").over(so_far)).alias("id_high_water"), "evaluation_base")
 
 
 def loaded_rows(spark: SparkSession, state: ImportState) -> DataFrame:
@@ -201,45 +232,57 @@ def merged_history(spark: SparkSession, state: ImportState) -> DataFrame:
 
 
 def apply_batch(spark: SparkSession, state: ImportState, lines: DataFrame,
-                batch_id: int, compact_ratio: float = COMPACT_RATIO) -> None:
-    """Apply one micro-batch of export lines (see the module docstring).
-
-    Batches commit in order, so a batch id at or below the last committed
-    one was applied already and is skipped.
-    """
+                compact_ratio: float = COMPACT_RATIO, by_day: bool = False) -> None:
+    """Apply the deliveries in ``lines`` that are new (see the module docstring)."""
     last = _last_commit(spark, state)
-    if last is not None and last["batch_id"] >= batch_id:
+    applied = applied_deliveries(spark, state, last["batch_id"] if last else -1)
+    fresh = merge.deliveries(lines).join(applied, APPLIED_SCHEMA.fieldNames(), "left_anti")
+    if not by_day:
+        _commit(spark, state, lines, fresh, None, compact_ratio)
         return
+    day = (fresh.groupBy("file_name").agg(F.max("received_at").alias("latest"))
+           .select("file_name", export.utc_day(F.col("latest")).alias("day")))
+    for (name,) in day.select("day").distinct().orderBy("day").collect():
+        of_day = fresh.join(day.where(F.col("day") == name), "file_name", "left_semi")
+        _commit(spark, state, lines, of_day, name, compact_ratio)
+
+
+def _commit(spark: SparkSession, state: ImportState, lines: DataFrame, fresh: DataFrame,
+            import_batch_id: str | None, compact_ratio: float) -> None:
+    """Apply the lines of the ``fresh`` deliveries, if any, as the next batch."""
+    last = _last_commit(spark, state)
     view = committed_view(spark, state, last)
+    batch_id = view.last_batch + 1
     batch = f"batch_id={batch_id}"
 
+    applied_path = state.path("applied", batch)
+    fresh.coalesce(1).write.mode("overwrite").parquet(applied_path)
+    applied = spark.read.schema(APPLIED_SCHEMA).parquet(applied_path)
+    files = applied.agg(F.count_distinct("file_name")).first()[0]
+    if not files:
+        return
+
     classified_path = state.path("classified", batch)
-    export.write_classified(export.classify_lines(lines), classified_path, mode="overwrite")
-    classified = spark.read.parquet(classified_path)
-    export.quarantined_lines(classified).write.mode("overwrite").parquet(
-        state.path("quarantine", batch))
+    own = lines.join(applied, APPLIED_SCHEMA.fieldNames(), "left_semi").select(lines.columns)
+    classified = export.write_classified(
+        export.classify_lines(own), classified_path, mode="overwrite")
 
     base_id = last["last_id"] if last else merge.max_id(_history(spark, state))
     delta_path = state.path("deltas", batch)
-    (merge.new_snapshot_rows(_history(spark, state), classified, base_id,
-                             applied=applied_deliveries(spark, state, view))
+    (merge.new_snapshot_rows(_history(spark, state), classified, base_id)
      .select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(delta_path))
     new_rows = spark.read.schema(SNAPSHOT_SCHEMA).parquet(delta_path)
-    (new_rows.select(*APPLIED_SCHEMA.fieldNames()).distinct()
-     .write.mode("overwrite").parquet(state.path("applied", batch)))
     daily_import_check(new_rows).write.mode("overwrite").parquet(state.path("counts", batch))
 
+    # One winner row per touched fixture.
     eval_delta_path = state.path("evaluation-delta", batch)
     (merge.rerank_touched(current_rows(spark, state, view), new_rows)
      .write.mode("overwrite").parquet(eval_delta_path))
-    # One winner row per touched fixture, and ids run on from base_id.
-    added = new_rows.agg(F.max("id").alias("last_id"),
-                         F.count_distinct("fixture_id").alias("touched")).first()
-    added_rows = added["touched"]
+    touched = spark.read.parquet(eval_delta_path).count()
 
     base_path, base_batch = view.base_path, view.base_batch
     base_rows = last["base_rows"] if last else spark.read.parquet(base_path).count()
-    delta_rows = (last["delta_rows"] if last else 0) + added_rows
+    delta_rows = (last["delta_rows"] if last else 0) + touched
     if delta_rows > compact_ratio * max(base_rows, 1):
         folded = state.path("evaluation-base", f"batch-{batch_id}")
         after = EvaluationView(base_path, base_batch, batch_id)
@@ -248,13 +291,11 @@ def apply_batch(spark: SparkSession, state: ImportState, lines: DataFrame,
         base_path, base_batch = folded, batch_id
         base_rows, delta_rows = spark.read.parquet(folded).count(), 0
 
-    stats = classified.agg(
-        F.count_distinct("file_name").alias("files"),
-        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")).first()
-    row = (batch_id, stats["files"], stats["accepted"], stats["rejected"],
-           int(added["last_id"]) if added["last_id"] is not None else int(base_id),
-           base_path, base_batch, base_rows, delta_rows)
+    accepted = new_rows.count()  # their ids run on from base_id
+    rejected = classified.filter(F.col("status") == export.REJECTED).count()
+    applied_to = f"{view.base_path.rsplit('/', 1)[-1]}+{view.last_batch - view.base_batch}"
+    row = (batch_id, import_batch_id, files, accepted, rejected, int(base_id) + accepted,
+           applied_to, base_path, base_batch, base_rows, delta_rows)
     (spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1)
      .write.mode("overwrite").parquet(state.path("ledger", batch)))
 
@@ -262,7 +303,8 @@ def apply_batch(spark: SparkSession, state: ImportState, lines: DataFrame,
 def start_export_import(spark: SparkSession, landing: str, state: ImportState,
                         checkpoint: str, files_per_batch: int = 1,
                         available_now: bool = True,
-                        compact_ratio: float = COMPACT_RATIO) -> StreamingQuery:
+                        compact_ratio: float = COMPACT_RATIO,
+                        by_day: bool = False) -> StreamingQuery:
     """Start the continuous import of files landing in ``landing``.
 
     With ``available_now`` the stream applies every file present and stops;
@@ -273,8 +315,7 @@ def start_export_import(spark: SparkSession, landing: str, state: ImportState,
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
     writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: apply_batch(
-                  spark, state, df, batch_id, compact_ratio))
+              .foreachBatch(lambda df, _: apply_batch(spark, state, df, compact_ratio, by_day))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")

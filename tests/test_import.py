@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import os
 import re
+import tempfile
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 
@@ -12,7 +13,7 @@ import duckdb
 import pytest
 
 from fixturelens import jobs
-from fixturelens.operators import merge
+from fixturelens.operators import merge, tracker
 from fixturelens.operators.evaluation import evaluation_rows, evaluation_view
 from fixturelens.schema import EXPORT_RENAMES, SNAPSHOT_TYPES
 from fixturelens.sources.tables import read_snapshots
@@ -136,8 +137,10 @@ def test_merge_keeps_one_row_per_key_and_is_idempotent(spark, scale):
     nulls = read_snapshots(spark, root).filter(
         "fixture_id IS NULL OR tracking_date IS NULL").count()
     assert merged.count() - keyed.count() == nulls
-    again = merge.merge_history(merged, merge.new_snapshot_rows(
-        merged, jobs.classified_export_lines(spark, root)))
+    store = tempfile.mkdtemp(prefix="tracker-", dir="/tmp")
+    jobs.merge_export_into_tracker(spark, root, store)
+    again = jobs.merge_export_into_tracker(spark, root, store)
+    assert tracker.published_runs(spark, store).count() == 2
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
 
 
@@ -223,7 +226,6 @@ def test_batch_day_is_the_utc_day_in_any_session_time_zone(spark):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_day_scoped_merge_equals_full_merge_on_a_unique_history(spark, scale):
-    import tempfile
     from fixturelens.operators.snapshots import unique_snapshots
     root = scale_dir(scale)
     folder = tempfile.mkdtemp(prefix="day-merge-", dir="/tmp")

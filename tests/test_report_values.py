@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fixturelens import jobs
 from fixturelens.functions.text import fold_key
 from fixturelens.operators.evaluation import evaluation_rows
-from fixturelens.operators.merge import merge_history, new_snapshot_rows
+from fixturelens.operators.merge import deliveries, merge_history, new_snapshot_rows
 from fixturelens.plans import btts, cards, leagues, results, strength
 from fixturelens.schema import EXPORT_TARGET_COLUMNS, HOME, SNAPSHOT_TYPES
 from fixturelens.sources.export import parse_export_date
@@ -116,12 +116,15 @@ def test_files_of_one_name_and_time_all_load_once(spark):
     one = delivery(spark, "x", 1, "HOME")
     two = delivery(spark, "y", 2, "AWAY")
     rival = delivery(spark, "z", 1, "DRAW")  # the same fixture, day and time
-    merged = history
+    merged, applied = history, None
     for files in (one, one.unionByName(two), one.unionByName(two).unionByName(rival)):
-        merged = materialised(spark, merge_history(merged, new_snapshot_rows(merged, files)))
+        merged = materialised(spark, merge_history(
+            merged, new_snapshot_rows(merged, files, applied=applied)))
+        applied = materialised(spark, deliveries(files))
     got = sorted((r["fixture_id"], r["id"], r["result"]) for r in merged.collect())
     assert [g[0] for g in got] == [1, 2, 9]
-    again = merge_history(merged, new_snapshot_rows(merged, one.unionByName(two).unionByName(rival)))
+    again = merge_history(merged, new_snapshot_rows(
+        merged, one.unionByName(two).unionByName(rival), applied=applied))
     assert sorted((r["fixture_id"], r["id"], r["result"]) for r in again.collect()) == got
 
 

@@ -1,8 +1,8 @@
 """Recovery of the continuous import, driven batch by batch.
 
 A micro-batch that fails after writing some of its outputs but before its
-ledger row is re-run by Spark with the same batch id; it must then produce
-the same evaluation set as an undisturbed run.  A batch id that is already
+ledger row is re-run by Spark; it must then produce
+the same evaluation set as an undisturbed run.  Files that are already
 committed must change nothing.
 """
 
@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from fixturelens import jobs
 from fixturelens.operators.evaluation import evaluation_view
+from fixturelens.schema import EXPORT_LINES_SCHEMA, SNAPSHOT_SCHEMA
 from fixturelens.sources.tables import read_export_lines, table_path
-from fixturelens.streaming.export_stream import (ImportState, apply_batch,
-                                                 current_evaluation, ensure_started,
-                                                 ledger)
+from fixturelens.streaming.export_stream import (ImportState, apply_batch, current_evaluation,
+                                                 ensure_started, import_ledger, ledger,
+                                                 loaded_rows, quarantine,
+                                                 start_export_import)
 from support import scale_dir
 
 COLUMNS = ["fixture_id", "id", "tracking_date", "result", "btts_correct",
@@ -46,13 +49,49 @@ def test_replayed_and_repeated_batches_leave_the_same_evaluation(spark):
     ensure_started(spark, state)
     batches = _batches(spark, root)
     for batch_id, lines in enumerate(batches):
-        apply_batch(spark, state, lines, batch_id, compact_ratio=0.05)
+        apply_batch(spark, state, lines, compact_ratio=0.05)
         if batch_id == 1:
             # A failure before the commit: the batch's outputs exist but its
-            # ledger row does not; the stream then re-runs the same batch id.
+            # ledger row does not; the stream then re-runs the same files.
             shutil.rmtree(state.path("ledger", f"batch_id={batch_id}"))
-            apply_batch(spark, state, lines, batch_id, compact_ratio=0.05)
+            apply_batch(spark, state, lines, compact_ratio=0.05)
     committed = ledger(spark, state).count()
-    apply_batch(spark, state, batches[0], 0, compact_ratio=0.05)
+    apply_batch(spark, state, batches[0], compact_ratio=0.05)
     assert ledger(spark, state).count() == committed == len(batches)
     assert _rows(evaluation_view(current_evaluation(spark, state))) == expected
+
+
+HEADER = "fixture_id,tracking_date,result"
+
+
+def _files(spark, files):
+    """Export lines of files given as (path, arrival time, data lines); made up for the test."""
+    rows = []
+    for name, arrived, data in files:
+        for number, line in enumerate([HEADER, *data], 1):
+            rows.append((len(rows), name, number, line, datetime.fromisoformat(arrived)))
+    return spark.createDataFrame(rows, EXPORT_LINES_SCHEMA).coalesce(2)
+
+
+def test_ledger_has_one_row_per_delivery_day(spark, tmp_path):
+    history = spark.createDataFrame([{"id": 40, "fixture_id": 1, "result": "HOME"}], SNAPSHOT_SCHEMA)
+    history.write.parquet(f"{tmp_path}/history")
+    state = ImportState(f"{tmp_path}/history", f"{tmp_path}/state")
+    first = [("x/a.csv", "2026-05-20 09:00", ["1,2026-05-20,AWAY", "2,2026-05-20,", "?,2026-05-20,"]),
+             ("y/a.csv", "2026-05-20 09:00", ["1,2026-05-20,DRAW", "3,2026-05-20,HOME"]),
+             ("x/b.csv", "2026-05-21 09:00", [])]
+    late = [("z/a.csv", "2026-05-20 23:00", ["4,2026-05-20,HOME"])]
+    last = [("x/c.csv", "2026-05-22 09:00", ["5,2026-05-22,HOME", "6,,HOME"])]
+    landing, checkpoint = f"{tmp_path}/landing", f"{tmp_path}/checkpoint"
+    for wave, files in enumerate((first, first + late, last)):
+        _files(spark, files).write.parquet(f"{landing}/{wave}")
+        start_export_import(spark, f"{landing}/*", state, checkpoint, files_per_batch=100,
+                            by_day=True).awaitTermination()
+    got = sorted(map(tuple, import_ledger(spark, state).collect()))
+    assert [r[:5] for r in got] == [("20260520", 3, 5, 1, 45), ("20260521", 1, 0, 0, 45),
+                                    ("20260522", 1, 1, 1, 46)]
+    assert all(r[5] for r in got)
+    # Both files of one name and time are in, once.
+    assert sorted((r["fixture_id"], r["id"] > 40) for r in loaded_rows(spark, state).collect()) == [
+        (1, False), (1, True), (1, True), (2, True), (3, True), (4, True), (5, True)]
+    assert sorted(r["reason"] for r in quarantine(spark, state).collect()) == ["bad_key", "missing_key"]
