@@ -2,7 +2,8 @@
 
 ``root`` is a folder holding the tables as Parquet datasets
 (``tracker_snapshots.parquet``, ``export_lines.parquet``,
-``engine_versions.parquet``).  Reports over the canonical evaluation set read
+``engine_versions.parquet``).  The reports also take the folder of a published
+tracker (``operators.tracker``) and then show its latest version.  Reports over the canonical evaluation set read
 it from a table written once per session and source (below the folder named
 by ``spark.checkpoint.dir``); load checks read the raw history directly.
 """
@@ -15,8 +16,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fixturelens.operators import accuracy, merge, tracker
 from fixturelens.operators import evaluation as ev
-from fixturelens.operators import merge, tracker
 from fixturelens.operators.snapshots import latest_per_fixture
 from fixturelens.operators.snapshots import unique_snapshots as unique_rows
 from fixturelens.plans import btts, cards, leagues, loads, predictions, results, strength
@@ -28,16 +29,28 @@ from fixturelens.sources.tables import (read_engine_versions, read_export_lines,
                                         read_snapshots, table_path)
 
 
-def evaluation(spark: SparkSession, root: str) -> DataFrame:
-    """The stored evaluation set of ``root``'s snapshot history."""
-    source = source_version(spark, table_path(root, "tracker_snapshots"))
-    return ev.stored_evaluation(spark, source, lambda: read_snapshots(spark, root))
+def snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot history of ``root``, or the latest version of the tracker published there."""
+    if tracker.is_published(spark, root):
+        return tracker.published_history(spark, root)
+    return read_snapshots(spark, root)
 
 
 def evaluation_path(spark: SparkSession, root: str) -> str:
     """Where the stored evaluation set of ``root``'s history lives (built if needed)."""
+    if tracker.is_published(spark, root):
+        accuracy.follow_tracker(spark, root)
+        version = tracker.latest_version(spark, root)
+        return ev.stored_path(spark, f"{root}:{version}",
+                              lambda: accuracy.evaluation_as_of(spark, root, version))
     source = source_version(spark, table_path(root, "tracker_snapshots"))
-    return ev.stored_evaluation_path(spark, source, lambda: read_snapshots(spark, root))
+    return ev.stored_path(
+        spark, source, lambda: ev.derive(latest_per_fixture(read_snapshots(spark, root))))
+
+
+def evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """The stored evaluation set of ``root``'s snapshot history."""
+    return spark.read.parquet(evaluation_path(spark, root))
 
 
 def card_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -47,27 +60,27 @@ def card_rows(spark: SparkSession, root: str) -> DataFrame:
 # --- load checks over the raw history ---------------------------------------
 
 def daily_import_check(spark: SparkSession, root: str) -> DataFrame:
-    return loads.daily_import_check(read_snapshots(spark, root))
+    return loads.daily_import_check(snapshots(spark, root))
 
 
 def import_day_summary(spark: SparkSession, root: str) -> DataFrame:
-    return loads.import_day_summary(read_snapshots(spark, root))
+    return loads.import_day_summary(snapshots(spark, root))
 
 
 def import_batch_summary(spark: SparkSession, root: str) -> DataFrame:
-    return loads.import_batch_summary(read_snapshots(spark, root))
+    return loads.import_batch_summary(snapshots(spark, root))
 
 
 def engine_model_seen(spark: SparkSession, root: str) -> DataFrame:
-    return loads.engine_model_seen(read_snapshots(spark, root))
+    return loads.engine_model_seen(snapshots(spark, root))
 
 
 def legacy_confidence_conformance(spark: SparkSession, root: str) -> DataFrame:
-    return loads.legacy_confidence_conformance(read_snapshots(spark, root))
+    return loads.legacy_confidence_conformance(snapshots(spark, root))
 
 
 def engine_label_conformance(spark: SparkSession, root: str) -> DataFrame:
-    return loads.engine_label_conformance(read_snapshots(spark, root),
+    return loads.engine_label_conformance(snapshots(spark, root),
                                           read_engine_versions(spark, root))
 
 
@@ -99,7 +112,7 @@ def export_quarantine_by_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unique_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return unique_rows(read_snapshots(spark, root))
+    return unique_rows(snapshots(spark, root))
 
 
 def new_export_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -135,30 +148,43 @@ def load_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     return accepted.select("file_name", "line_no", *export.IMPORT_COLUMNS[1:])
 
 
+def _run_daily(spark: SparkSession, root: str, store: str) -> list[tuple]:
+    """Import every delivered day into ``store``, oldest first; (day, its run) for each."""
+    tracker.start_tracker(spark, store, read_snapshots(spark, root))
+    classified = classified_export_lines(spark, root)
+    days = (read_export_lines(spark, root)
+            .select(export.utc_day(F.col("received_at")).alias("day")).distinct())
+    runs = [(day, tracker.import_day(spark, store, classified, day))
+            for (day,) in days.orderBy("day").collect()]  # one row per calendar day
+    accuracy.follow_tracker(spark, store)
+    return runs
+
+
 def daily_tracker_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Import every delivered day into the tracker published in ``store``, oldest first.
 
     Returns, per day, the rows imported and published and how accurate the
-    cards were as of that day's version.  Days already in ``store`` stay as
-    they are; by default each call starts a new store below the scratch folder.
+    cards were as of that day's version.  Files already in ``store`` are passed
+    over; by default each call starts a new store below the scratch folder.
+    Every report shows the published tracker when given ``store`` as its root.
     """
     store = store or new_scratch_path(spark, "tracker")
-    tracker.start_tracker(spark, store, read_snapshots(spark, root))
-    classified = classified_export_lines(spark, root)
-    days = (read_export_lines(spark, root)
-            .select(export.utc_day(F.col("received_at")).alias("day")).distinct())
-    reports = []
-    for (day,) in days.orderBy("day").collect():  # one row per calendar day
-        run = tracker.import_day(spark, store, classified, day)
-        published = tracker.published_history(spark, store, run["version"])
-        report = cards.daily_accuracy_summary(ev.derive(latest_per_fixture(published))).first()
-        reports.append((day, run["rows_imported"], published.count(), *report))
+    reports = [(day, run["rows_imported"], run["tracker_rows"],
+                *accuracy.summary_as_of(spark, store, run["version"]))
+               for day, run in _run_daily(spark, root, store)]
     return spark.createDataFrame(
         reports, "import_batch_id string, rows_imported long, tracker_rows long, fixtures long, "
         "settled_fixtures long, btts_accuracy_pct double, strength_fulfilment_pct double, "
         "result_accuracy_pct double")
 
 
+def accuracy_revision_log(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """How each delivery day moved the published accuracy per fixture month and card."""
+    store = store or new_scratch_path(spark, "tracker")
+    _run_daily(spark, root, store)
+    return accuracy.revision_log(spark, store)
+
+
 def evaluation_latest(spark: SparkSession, root: str) -> DataFrame:
     return ev.evaluation_view(evaluation(spark, root))
 
@@ -177,11 +203,11 @@ def refresh_evaluation(spark: SparkSession, root: str) -> DataFrame:
 # --- all tracked predictions ---------------------------------------------------
 
 def card_accuracy_by_lead_day(spark: SparkSession, root: str) -> DataFrame:
-    return predictions.accuracy_by_lead_day(read_snapshots(spark, root), evaluation(spark, root))
+    return predictions.accuracy_by_lead_day(snapshots(spark, root), evaluation(spark, root))
 
 
 def model_upgrade_same_fixtures(spark: SparkSession, root: str) -> DataFrame:
-    return predictions.model_upgrades(read_snapshots(spark, root), evaluation(spark, root))
+    return predictions.model_upgrades(snapshots(spark, root), evaluation(spark, root))
 
 
 def fixture_settlement_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from fixturelens.functions.text import fold_key, vocab_lower, vocab_upper
 from fixturelens.operators.snapshots import latest_per_fixture
 from fixturelens.schema import AWAY, DRAW, HOME, SNAPSHOT_COLUMNS
-from fixturelens.session import (forget_written, new_scratch_path, remove_own_folder,
-                                 written_once, written_path)
+from fixturelens.session import (new_scratch_path, remove_own_folder, written_once,
+                                 written_path)
 
 LOWERED_COLUMNS = [
     "confidence", "confidence_source",
@@ -211,26 +211,14 @@ def write_evaluation(evaluation: DataFrame, path: str, mode: str = "errorifexist
      .write.mode(mode).parquet(path))
 
 
-def stored_evaluation(spark: SparkSession, source_key: str,
-                      snapshots_factory) -> DataFrame:
-    """The evaluation set of one snapshot source, written once per run.
+def stored_path(spark: SparkSession, source_key: str, rows_factory) -> str:
+    """Path of the evaluation set of one snapshot source, written once per run.
 
-    ``source_key`` names the snapshot source (its path); the first call in a
-    run builds the set with ``snapshots_factory()`` and writes it below the
-    scratch root; later calls read the written table.
+    ``source_key`` names the source and its state; the first call in a run builds
+    the set from the derived latest rows that ``rows_factory()`` returns and
+    writes it below the scratch root.
     """
-    def write(path: str) -> None:
-        build_evaluation(spark, derive(latest_per_fixture(snapshots_factory())), path)
-    return written_once(spark, f"evaluation:{source_key}", "evaluation", write)
-
-
-def stored_evaluation_path(spark: SparkSession, source_key: str,
-                           snapshots_factory) -> str:
-    """Path of the stored evaluation set of one snapshot source (built if needed)."""
-    stored_evaluation(spark, source_key, snapshots_factory)
-    return written_path(spark, f"evaluation:{source_key}")
-
-
-def forget_stored(spark: SparkSession, source_key: str) -> None:
-    """Make the next call rebuild the set."""
-    forget_written(spark, f"evaluation:{source_key}")
+    key = f"evaluation:{source_key}"
+    written_once(spark, key, "evaluation",
+                 lambda path: build_evaluation(spark, rows_factory(), path))
+    return written_path(spark, key)

@@ -25,7 +25,16 @@ from fixturelens.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from fixturelens.session import path_exists
 
 RUNS = ("version int, run string, import_batch_id string, rows_imported long, "
-        "last_id long, days array<date>")
+        "tracker_rows long, last_id long, days array<date>")
+
+
+def is_published(spark: SparkSession, store: str) -> bool:
+    """Whether ``store`` is the folder of a published tracker."""
+    return path_exists(spark, f"{store}/runs/_SUCCESS")
+
+
+def latest_version(spark: SparkSession, store: str) -> int:
+    return published_runs(spark, store).agg(F.max("version")).first()[0]
 
 
 def published_runs(spark: SparkSession, store: str) -> DataFrame:
@@ -56,23 +65,31 @@ def imported_deliveries(spark: SparkSession, store: str) -> DataFrame:
             .select("file_name", "received_at"))
 
 
+def run_rows(spark: SparkSession, store: str, run: str) -> DataFrame:
+    """The snapshots that one run stored: all of the tracking days that it changed."""
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{store}/snapshots/run={run}")
+
+
 def _publish(spark: SparkSession, store: str, rows: DataFrame, deliveries: DataFrame, version: int,
-             import_batch_id: str | None, rows_imported: int, last_id: int) -> None:
+             import_batch_id: str | None, rows_imported: int, rows_elsewhere: int,
+             last_id: int) -> None:
     run = f"r{uuid.uuid4().hex}"
     deliveries.write.parquet(f"{store}/deliveries/run={run}")
     path = f"{store}/snapshots/run={run}"
     merge.write_history(rows, path)
-    days = [r[0] for r in spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
-            .select("tracking_date").distinct().collect()]
-    (spark.createDataFrame([(version, run, import_batch_id, rows_imported, last_id, days)], RUNS)
+    days = run_rows(spark, store, run).groupBy("tracking_date").count().collect()
+    published = (version, run, import_batch_id, rows_imported,
+                 rows_elsewhere + sum(d["count"] for d in days), last_id,
+                 [d["tracking_date"] for d in days])
+    (spark.createDataFrame([published], RUNS)
      .coalesce(1).write.mode("append").parquet(f"{store}/runs"))
 
 
 def start_tracker(spark: SparkSession, store: str, snapshots: DataFrame) -> None:
     """Publish ``snapshots``, one row per fixture and day, unless ``store`` has a tracker."""
-    if not path_exists(spark, f"{store}/runs/_SUCCESS"):
+    if not is_published(spark, store):
         none = spark.createDataFrame([], "file_name string, received_at timestamp")
-        _publish(spark, store, unique_snapshots(snapshots), none, 0, None, 0,
+        _publish(spark, store, unique_snapshots(snapshots), none, 0, None, 0, 0,
                  merge.max_id(snapshots))
 
 
@@ -100,6 +117,7 @@ def import_lines(spark: SparkSession, store: str, classified: DataFrame,
     touched = history.where(F.col("tracking_date").isin(imported["days"]))
     _publish(spark, store, unique_snapshots(touched.unionByName(new_rows)), arrived,
              last["version"] + 1, import_batch_id, imported["rows"],
+             last["tracker_rows"] - touched.count(),
              last["last_id"] + imported["rows"])
     return last["version"] + 1
 
@@ -108,10 +126,11 @@ def import_day(spark: SparkSession, store: str, classified: DataFrame,
                import_batch_id: str) -> Row:
     """Import what one delivery day brought and publish the tracker.
 
-    Returns the day's latest version and how many rows it has brought so far, as
-    ``version`` and ``rows_imported``.  Repeating a day changes nothing.
+    Returns the day's latest ``version``, its ``tracker_rows``, and how many rows
+    the day has brought so far as ``rows_imported``.  Repeating a day changes nothing.
     """
     of_day = F.col("import_batch_id") == import_batch_id
     import_lines(spark, store, classified.where(of_day), import_batch_id)
     return published_runs(spark, store).where(of_day).agg(
-        F.max("version").alias("version"), F.sum("rows_imported").alias("rows_imported")).first()
+        F.max("version").alias("version"), F.sum("rows_imported").alias("rows_imported"),
+        F.max_by("tracker_rows", "version").alias("tracker_rows")).first()

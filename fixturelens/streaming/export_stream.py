@@ -6,8 +6,8 @@ oldest first and ``foreachBatch`` applies each micro-batch:
 
 1. drop the lines of deliveries applied before and record the others in
    ``applied/``, by full path and arrival time;
-2. validate the lines (``sources.export.classify_lines``) and store them; the
-   rejected ones with their reason are the quarantine;
+2. validate the lines (``sources.export.classify_lines``), once for the whole
+   micro-batch, and write the rejected ones with their reason to ``quarantine/``;
 3. number the accepted rows, continuing from the id high-water mark, and
    append them to ``deltas/`` (the history is never rewritten);
 4. write per-batch load counts (as the daily import check) to ``counts/``;
@@ -75,8 +75,8 @@ APPLIED_SCHEMA = T.StructType([
 
 BATCH_FIELD = T.StructField("batch_id", T.LongType())
 
-QUARANTINE_SCHEMA = ("line_id bigint, file_name string, line_no int, reject_reason string, "
-                     "batch_id bigint, status string")
+QUARANTINE_SCHEMA = ("line_id bigint, file_name string, line_no int, reason string, "
+                     "batch_id bigint")
 
 # Fold the evaluation deltas into a new base once they hold more rows than
 # this share of the base.
@@ -88,7 +88,7 @@ class ImportState:
     """Folders of one continuous import (all on shared storage).
 
     ``history`` is the snapshot table the import starts from; ``state`` holds
-    the classified lines, deltas, counts, evaluation base and deltas, and the ledger.
+    the deltas, quarantine, counts, evaluation base and deltas, and the ledger.
     ``initial_evaluation`` may name an evaluation table already built from
     ``history`` (on shared storage); the import then starts from it instead
     of building its own.
@@ -191,9 +191,8 @@ def applied_deliveries(spark: SparkSession, state: ImportState, last_batch: int)
 
 def quarantine(spark: SparkSession, state: ImportState) -> DataFrame:
     """Rejected lines of every committed batch, with their reason."""
-    lines = _read_or_empty(spark, state.path("classified"), QUARANTINE_SCHEMA)
-    return export.quarantined_lines(
-        _between(lines, -1, committed_view(spark, state).last_batch))
+    lines = _read_or_empty(spark, state.path("quarantine"), QUARANTINE_SCHEMA)
+    return _between(lines, -1, committed_view(spark, state).last_batch).drop("batch_id")
 
 
 def import_ledger(spark: SparkSession, state: ImportState) -> DataFrame:
@@ -236,36 +235,39 @@ def apply_batch(spark: SparkSession, state: ImportState, lines: DataFrame,
     """Apply the deliveries in ``lines`` that are new (see the module docstring)."""
     last = _last_commit(spark, state)
     applied = applied_deliveries(spark, state, last["batch_id"] if last else -1)
-    fresh = merge.deliveries(lines).join(applied, APPLIED_SCHEMA.fieldNames(), "left_anti")
+    first = f"batch_id={last['batch_id'] + 1 if last else 0}"
+    fresh_path = state.path("arrived", first)
+    (merge.deliveries(lines).join(applied, APPLIED_SCHEMA.fieldNames(), "left_anti")
+     .coalesce(1).write.mode("overwrite").parquet(fresh_path))
+    fresh = spark.read.schema(APPLIED_SCHEMA).parquet(fresh_path)
+    if fresh.isEmpty():
+        return
+    own = lines.join(fresh, APPLIED_SCHEMA.fieldNames(), "left_semi").select(lines.columns)
+    classified = export.write_classified(
+        export.classify_lines(own), state.path("classified", first), mode="overwrite")
     if not by_day:
-        _commit(spark, state, lines, fresh, None, compact_ratio)
+        _commit(spark, state, classified, fresh, None, compact_ratio)
         return
     day = (fresh.groupBy("file_name").agg(F.max("received_at").alias("latest"))
            .select("file_name", export.utc_day(F.col("latest")).alias("day")))
     for (name,) in day.select("day").distinct().orderBy("day").collect():
-        of_day = fresh.join(day.where(F.col("day") == name), "file_name", "left_semi")
-        _commit(spark, state, lines, of_day, name, compact_ratio)
+        files = day.where(F.col("day") == name)
+        _commit(spark, state, classified.join(files, "file_name", "left_semi"),
+                fresh.join(files, "file_name", "left_semi"), name, compact_ratio)
 
 
-def _commit(spark: SparkSession, state: ImportState, lines: DataFrame, fresh: DataFrame,
+def _commit(spark: SparkSession, state: ImportState, classified: DataFrame, fresh: DataFrame,
             import_batch_id: str | None, compact_ratio: float) -> None:
-    """Apply the lines of the ``fresh`` deliveries, if any, as the next batch."""
+    """Apply the ``classified`` lines of the ``fresh`` deliveries as the next batch."""
     last = _last_commit(spark, state)
     view = committed_view(spark, state, last)
     batch_id = view.last_batch + 1
     batch = f"batch_id={batch_id}"
 
-    applied_path = state.path("applied", batch)
-    fresh.coalesce(1).write.mode("overwrite").parquet(applied_path)
-    applied = spark.read.schema(APPLIED_SCHEMA).parquet(applied_path)
-    files = applied.agg(F.count_distinct("file_name")).first()[0]
-    if not files:
-        return
-
-    classified_path = state.path("classified", batch)
-    own = lines.join(applied, APPLIED_SCHEMA.fieldNames(), "left_semi").select(lines.columns)
-    classified = export.write_classified(
-        export.classify_lines(own), classified_path, mode="overwrite")
+    fresh.coalesce(1).write.mode("overwrite").parquet(state.path("applied", batch))
+    files = fresh.agg(F.count_distinct("file_name")).first()[0]
+    export.quarantined_lines(classified).coalesce(1).write.mode("overwrite").parquet(
+        state.path("quarantine", batch))
 
     base_id = last["last_id"] if last else merge.max_id(_history(spark, state))
     delta_path = state.path("deltas", batch)
@@ -292,7 +294,8 @@ def _commit(spark: SparkSession, state: ImportState, lines: DataFrame, fresh: Da
         base_rows, delta_rows = spark.read.parquet(folded).count(), 0
 
     accepted = new_rows.count()  # their ids run on from base_id
-    rejected = classified.filter(F.col("status") == export.REJECTED).count()
+    rejected = spark.read.schema(QUARANTINE_SCHEMA).parquet(
+        state.path("quarantine", batch)).count()
     applied_to = f"{view.base_path.rsplit('/', 1)[-1]}+{view.last_batch - view.base_batch}"
     row = (batch_id, import_batch_id, files, accepted, rejected, int(base_id) + accepted,
            applied_to, base_path, base_batch, base_rows, delta_rows)

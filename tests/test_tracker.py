@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from decimal import ROUND_HALF_UP, Decimal
+
+from pyspark.sql import functions as F
 
 from fixturelens import jobs
-from fixturelens.operators import tracker
+from fixturelens.operators import accuracy, tracker
+from fixturelens.operators.evaluation import derive, evaluation_rows
+from fixturelens.operators.snapshots import latest_per_fixture
+from fixturelens.plans import btts
 from fixturelens.schema import SNAPSHOT_COLUMNS
 from support import scale_dir
 
@@ -28,6 +34,67 @@ def test_daily_runs_publish_the_merged_tracker(spark):
     assert tracker.published_runs(spark, store).count() == len(first) + 1
 
 
+def _counting(e):
+    """(month, card, fixture) -> value, for what counts in the accuracy figures."""
+    flags = {"BTTS": "btts_correct", "Strength": "strength_fulfilled", "Result": "result_correct"}
+    return {(r["fixture_date"].strftime("%Y-%m"), card, r["fixture_id"]): r[flag]
+            for r in e.where("settled and prediction_engine_version = 'v3.0' and fixture_id is not null "
+                             "and fixture_date is not null").collect()
+            for card, flag in flags.items() if r[flag] is not None}
+
+
+def _percent(values):
+    share = Decimal(100 * sum(values)) / len(values) if values else None
+    return share and float(share.quantize(Decimal("0.1"), ROUND_HALF_UP))
+
+
+def test_figures_follow_the_tracker(spark):
+    """Against ranking the whole tracker again for every version."""
+    root = scale_dir("sf0.001")
+    store = tempfile.mkdtemp(prefix="tracker-", dir="/tmp")
+    log = jobs.accuracy_revision_log(spark, root, store).collect()
+    summary = {r["import_batch_id"]: r for r in jobs.daily_tracker_run(spark, root, store).collect()}
+    assert sorted(map(tuple, accuracy.revision_log(spark, store).collect())) == sorted(map(tuple, log))
+    runs = tracker.published_runs(spark, store).orderBy("version").collect()
+    before, want = None, []
+    for run in runs:
+        e = derive(latest_per_fixture(tracker.published_history(spark, store, run["version"]))).cache()
+        now, day = _counting(e), run["import_batch_id"]
+        if before is not None:
+            for month, card in sorted({k[:2] for k in before | now}):
+                old = {k[2]: v for k, v in before.items() if k[:2] == (month, card)}
+                new = {k[2]: v for k, v in now.items() if k[:2] == (month, card)}
+                moves = (len(new.keys() - old.keys()), len(old.keys() - new.keys()),
+                         sum(new[k] != old[k] for k in new.keys() & old.keys()))
+                if any(moves):
+                    want.append((day, month, card, *moves, len(new), sum(new.values()),
+                                 _percent(old.values()), _percent(new.values())))
+            assert summary[day]["fixtures"] == e.count()
+            assert summary[day]["settled_fixtures"] == e.where("settled").count()
+            assert summary[day]["tracker_rows"] == tracker.published_history(
+                spark, store, run["version"]).count()
+        before = now
+    assert len(want) > 10 and sorted(map(tuple, log)) == sorted(want)
+    # Reports over the store show its latest version.
+    shown = jobs.btts_accuracy_by_engine(spark, store).collect()
+    again = btts.accuracy_by_engine(evaluation_rows(tracker.published_history(spark, store))).collect()
+    assert shown == again
+
+
+def test_a_late_file_of_an_imported_day_is_merged(spark):
+    root = scale_dir("sf0.001")
+    store = tempfile.mkdtemp(prefix="tracker-", dir="/tmp")
+    tracker.start_tracker(spark, store, jobs.unique_snapshots(spark, root))
+    lines = jobs.classified_export_lines(spark, root)
+    day, late = lines.where("status = 'accepted'").groupBy("import_batch_id").agg(
+        F.max("file_name")).orderBy("import_batch_id").first()
+    whole = lines.where(F.col("import_batch_id") == day).where("status = 'accepted'").count()
+    first = tracker.import_day(spark, store, lines.where(F.col("file_name") != late), day)
+    second = tracker.import_day(spark, store, lines, day)
+    assert first["rows_imported"] < second["rows_imported"] == whole
+    assert second["version"] == tracker.import_day(spark, store, lines, day)["version"] == 2
+
+
 def test_folder_import_numbers_lines_across_splits(spark, tmp_path):
     header = "fixture_id,tracking_date,result,btts_yes\n"
     for name, first in (("a b+c/day.csv", 1), ("ä/day.csv", 1000)):
