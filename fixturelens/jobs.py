@@ -20,7 +20,7 @@ from fixturelens.operators import accuracy, merge, tracker
 from fixturelens.operators import evaluation as ev
 from fixturelens.operators.snapshots import latest_per_fixture
 from fixturelens.operators.snapshots import unique_snapshots as unique_rows
-from fixturelens.plans import btts, cards, leagues, loads, predictions, results, strength
+from fixturelens.plans import btts, cards, leagues, loads, predictions, results, strength, teams
 from fixturelens.schema import AWAY, DRAW, HOME, SNAPSHOT_SCHEMA
 from fixturelens.session import new_scratch_path, source_version, written_once
 from fixturelens.sources import export
@@ -219,6 +219,10 @@ def btts_recalibrated_predictions(spark: SparkSession, root: str) -> DataFrame:
     return predictions.recalibrated_btts(evaluation(spark, root))
 
 
+def team_form_before_match(spark: SparkSession, root: str) -> DataFrame:
+    return teams.form_before_match(evaluation(spark, root))
+
+
 def league_decision_backtest(spark: SparkSession, root: str) -> DataFrame:
     return leagues.decision_backtest(evaluation(spark, root))
 
