@@ -34,6 +34,9 @@ FURNITURE = set("""ad ads advert advertisement advertising banner breadcrumb bre
 complementary consent contentinfo cookie cookies disqus dialog footer login masthead menu modal nav
 navbar navigation newsletter notice notices pager pagination popup promo related search share sharing
 sidebar social sponsor sponsored subscribe toolbar widget""".split())
+# Words that may follow them in a name: comment-list is furniture, social-policy isn't.
+FOLLOWING = set("""area bar block bottom box button buttons column container form group icons inner item
+items left link links list outer panel posts right row section slot title top unit wrap wrapper""".split())
 # Names such as has-sidebar or no-comments tell of a state of the page, not what an element is.
 STATES = re.compile(r"(?<![a-z])(has|no|with|without)[-_][a-z_-]+")
 # Furniture stays if the rest of the page has less than this share of its prose.
@@ -103,8 +106,10 @@ class TreeBuilder(HTMLParser):
         named = " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()
         if tag in ARTICLE or not named.strip():
             return False
-        words = set(re.split(r"[^a-z]+", STATES.sub(" ", named)))
-        return bool(words & FURNITURE) or "header" in words and not self._in_article()
+        named = STATES.sub(" ", named)
+        if self._in_article():
+            return any(_head_word(name) in FURNITURE for name in named.split())
+        return bool(set(re.split(r"[^a-z]+", named)) & (FURNITURE | {"header"}))
 
     def _in_article(self) -> bool:
         return any(self.depth.get(a) for a in ARTICLE)
@@ -130,6 +135,14 @@ class TreeBuilder(HTMLParser):
         self.open.content.append(data)
 
 
+def _head_word(name: str) -> str:
+    """The word that says what a name such as comment-list-2 stands for."""
+    words = [w for w in re.split(r"[^a-z]+", name) if w]
+    while len(words) > 1 and words[-1] in FOLLOWING:
+        words.pop()
+    return words[-1] if words else ""
+
+
 def _outside_furniture(top: Node) -> tuple[int, list[Node]]:
     """Prose in ``top`` outside the furniture in it, and that furniture."""
     chars, furniture, todo = top.prose, [], [*top.children()]
@@ -227,6 +240,8 @@ def main_text(html: str | None) -> str:
     def belongs(node: Node) -> bool:
         if not node.link_tags and (marked or node.tag in HEADINGS):
             return True
+        if marked and node.link_chars * 4 < node.chars:  # prose, a table or a list with a source
+            return True
         return node.density >= threshold and node.link_chars * 2 < node.chars
 
     best.content = [c for c in best.content if isinstance(c, str) or c.tag not in LINK_LISTS or belongs(c)]

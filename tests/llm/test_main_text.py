@@ -34,6 +34,15 @@ PAGES = {
     <ul><li><a href=1>Another page of this site</a><li><a href=2>And one more</a></ul>
     <div><div><a href=3>Third page</a><p>What it says.</p></div><div><a href=4>Fourth</a><p>More.</p></div></div>
     </main>""": " ".join(f"Title {LONG} {LONG}".split()),
+    # Parts of a marked article that hold a link, and names that only sound like furniture.
+    f"""<body><article><h1>Title</h1><div><p>{LONG}</p><p>{LONG}</p></div>
+    <section><h2>Later</h2><p>{LONG[:170]} <a href=1>The source</a></p></section>
+    <table><tr><td>One cell with a few words<td><a href=2>Two</a><tr><td>Three more words here<td>4</table>
+    <ul><li>An item that says something<li>Another with <a href=3>a link</a><li>The last one of them</ul>
+    <section id="social-policy"><p>{LONG}</p></section><div class="comment-list"><p>{LONG}</p></div>
+    <div class="user-comments"><p>{LONG}</p></div></article>""": " ".join(
+        f"""Title {LONG} {LONG} Later {LONG[:170]} The source One cell with a few words Two Three more words
+        here 4 An item that says something Another with a link The last one of them {LONG}""".split()),
     "<div>" * 3000 + "deep": "deep",
 }
 
