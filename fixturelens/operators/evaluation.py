@@ -14,8 +14,8 @@ derived outcome flags of the three prediction cards:
                          for null ratings.
 * ``result_pick``        the result whose probability is strictly greater
                          than both others, else null.
-* ``result_correct``     null without a pick, else 1 when pick = result and
-                         0 otherwise (also while the result is missing).
+* ``result_correct``     null without a pick or a result, else 1 when they are
+                         the same and 0 otherwise (also for a blank result).
 * ``in_app``             the league has an in-app ranking.
 * ``settled``            result is present and not blank.
 
@@ -99,8 +99,7 @@ def with_outcome_flags(df: DataFrame) -> DataFrame:
                                      F.col("score_away")),
         "strength_fulfilled": fulfilled,
         "result_pick": pick,
-        "result_correct": F.when(pick.isNotNull(),
-                                 F.coalesce(pick == res, F.lit(False)).cast("int")),
+        "result_correct": (pick == res).cast("int"),
         "in_app": F.col("league_ranking_pct").isNotNull(),
         "settled": res.isNotNull() & (res != F.lit("")),
         "rated": rated,
