@@ -227,6 +227,21 @@ def league_decision_backtest(spark: SparkSession, root: str) -> DataFrame:
     return leagues.decision_backtest(evaluation(spark, root))
 
 
+def league_decision_certainty(spark: SparkSession, root: str) -> DataFrame:
+    return leagues.decision_certainty(evaluation(spark, root))
+
+
+def skill_over_league_base_rates(spark: SparkSession, root: str) -> DataFrame:
+    return predictions.skill_over_base_rates(evaluation(spark, root))
+
+
+def upcoming_prediction_trust(spark: SparkSession, root: str) -> DataFrame:
+    """Coming matches are those from the last tracking day on."""
+    e = evaluation(spark, root)
+    today = snapshots(spark, root).agg(F.max("tracking_date")).first()[0]
+    return predictions.upcoming_trust(e, leagues.decisions(e), today)
+
+
 # --- BTTS ---------------------------------------------------------------------
 
 def btts_accuracy_by_engine(spark: SparkSession, root: str) -> DataFrame:

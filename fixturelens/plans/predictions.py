@@ -8,17 +8,18 @@ outcomes can be trusted, and correct stated probabilities by what came true.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import date
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fixturelens.functions.measures import pct_known, row_count
+from fixturelens.functions.measures import pct_known, ratio_pct, row_count
 from fixturelens.functions.text import vocab_lower, vocab_upper
 from fixturelens.operators.evaluation import with_outcome_flags
-from fixturelens.operators.reshape import totals_of_earlier_months
+from fixturelens.operators.reshape import cards_long, totals_of_earlier_months
 from fixturelens.operators.snapshots import unique_snapshots
-from fixturelens.plans.common import current_engine, settled
+from fixturelens.plans.common import LEAGUE, app_status, current_engine, settled
 from fixturelens.schema import AWAY, CURRENT_ENGINE, DRAW, HOME
 
 # The outcome flag of each prediction card.
@@ -162,3 +163,99 @@ def recalibrated_btts(e: DataFrame) -> DataFrame:
         "training_fixtures", F.expr(
             "curve[greatest(size(filter(stated, s -> s <= btts_yes)), 1) - 1]")
         .alias("recalibrated_yes"))
+
+
+def skill_over_base_rates(e: DataFrame) -> DataFrame:
+    """Squared error of the stated probabilities against each league's usual outcomes.
+
+    Usual are the shares of the outcomes in the league's earlier months, under
+    any engine.  Per month and card, ``skill_pct`` is the part of the baseline's
+    error that the current engine avoids.  Fixtures are read once, into one row per
+    league, month and card; the baseline's error follows from their counts.
+    """
+    result, total = F.col("result"), F.expr("result_home + result_draw + result_away")
+    stated = [F.try_divide(F.col(c), total) for c in ("result_home", "result_draw", "result_away")]
+    outcomes = range(3)
+
+    def card(name: str, happened: list[Column], chances: list[Column]) -> Column:
+        return F.struct(F.lit(name).alias("card"),
+                        *[c.cast("int").alias(f"is_{k}") for k, c in enumerate(happened)],
+                        *[c.cast("double").alias(f"p_{k}") for k, c in enumerate(chances)])
+
+    rows = (settled(e).filter("fixture_date is not null").select(
+        *LEAGUE, F.date_format("fixture_date", "yyyy-MM").alias("month"),
+        (F.col("prediction_engine_version") == CURRENT_ENGINE).alias("current"), F.inline(F.array(
+            card("BTTS", [F.col("btts_actual"), 1 - F.col("btts_actual"), F.lit(0)],
+                 [F.col("btts_yes") / 100, 1 - F.col("btts_yes") / 100, F.lit(0)]),
+            card("Result", [F.when(result.isin(HOME, DRAW, AWAY), result == r) for r in (HOME, DRAW, AWAY)],
+                 [F.when(total > 0, p) for p in stated]))))
+        .filter("is_0 is not null")
+        .withColumn("error", F.when(F.col("current"), sum(
+            (F.col(f"p_{k}") - F.col(f"is_{k}")) ** 2 for k in outcomes))))
+    judged = F.col("error").isNotNull()
+    monthly = rows.groupBy("card", *LEAGUE, "month").agg(
+        F.count("error").alias("fixtures"), F.sum("error").alias("error"),
+        *[F.sum(f"is_{k}").alias(f"n_{k}") for k in outcomes],
+        *[F.coalesce(F.sum(F.when(judged, F.col(f"is_{k}"))), F.lit(0)).alias(f"judged_{k}")
+          for k in outcomes])
+    earlier = Window.partitionBy("card", *LEAGUE).orderBy("month").rowsBetween(
+        Window.unboundedPreceding, -1)
+    known = monthly.withColumns({f"n_{k}": F.sum(f"n_{k}").over(earlier) for k in outcomes})
+    usual = [F.expr(f"n_{k} / (n_0 + n_1 + n_2)") for k in outcomes]
+    base = F.col("fixtures") * (1 + sum(u * u for u in usual)) - 2 * sum(
+        F.col(f"judged_{k}") * u for k, u in enumerate(usual))
+    errors = known.filter("fixtures > 0 and n_0 is not null").withColumn("base", base)
+    return (errors.groupBy("month", "card")
+            .agg(F.sum("fixtures").alias("fixtures"),
+                 (F.sum("error") / F.sum("fixtures")).alias("model_error"),
+                 (F.sum("base") / F.sum("fixtures")).alias("base_error"))
+            .withColumn("skill_pct", 100 * (1 - F.try_divide("model_error", "base_error")))
+            .orderBy("month", "card"))
+
+
+def upcoming_trust(e: DataFrame, decided: DataFrame, today: date | None,
+                   min_record: int = 5) -> DataFrame:
+    """Each coming match's predictions with what their confidence tier was worth so far.
+
+    The record is that of the card and tier in the match's league, or in all
+    leagues where the league has fewer than ``min_record`` outcomes.  ``decided``
+    has the league decisions, and matches from ``today`` on count as coming.
+    Fixtures meet only tables of one row per league, card and tier.
+    """
+    e = current_engine(e)
+    records = cards_long(settled(e), LEAGUE).groupBy("card", "confidence_tier", *LEAGUE).agg(
+        row_count().alias("n"), F.sum("fulfilled").alias("hits"))
+    overall = records.groupBy("card", "confidence_tier").agg(
+        F.sum("n").alias("all_n"), F.sum("hits").alias("all_hits"))
+
+    def card(name: str, prediction: Column, tier: str) -> Column:
+        return F.struct(F.lit(name).alias("card"), prediction.alias("prediction"),
+                        F.col(tier).alias("confidence_tier"))
+
+    coming = (e.filter(~F.col("settled") & F.col("fixture_id").isNotNull()
+                       & (F.col("fixture_date") >= F.lit(today).cast("date")))
+              .select("fixture_id", "fixture_date", *LEAGUE, app_status().alias("app_status"),
+                      F.inline(F.array(
+                          card("BTTS", F.when(F.col("btts_yes") >= 50, "YES").when(
+                              F.col("btts_yes") < 50, "NO"), "btts_confidence_label"),
+                          card("Strength", F.when(F.col("overall_home") > F.col("overall_away"), HOME).when(
+                              F.col("overall_home") < F.col("overall_away"), AWAY),
+                              "team_strength_confidence_label"),
+                          card("Result", F.col("result_pick"), "result_confidence_label"))))
+              .filter("prediction is not null"))
+
+    def look_up(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+        table = table.withColumnsRenamed({k: f"_{k}" for k in keys})
+        found = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]  # null is a value
+        return rows.join(table, found, "left").drop(*[f"_{k}" for k in keys])
+
+    rows = look_up(coming, records, ["card", "confidence_tier", *LEAGUE])
+    rows = look_up(rows, overall, ["card", "confidence_tier"])
+    rows = look_up(rows, decided.select(*LEAGUE, "app_status", "decision_band"), [*LEAGUE, "app_status"])
+    own = F.coalesce(F.col("n") >= min_record, F.lit(False))
+    count = F.when(own, F.col("n")).otherwise(F.coalesce("all_n", F.lit(0)))
+    return rows.select(
+        "fixture_id", "card", "fixture_date", "prediction", "confidence_tier",
+        F.when(own, "LEAGUE").otherwise("ALL").alias("record_scope"), count.alias("record_predictions"),
+        ratio_pct(F.when(own, F.col("hits")).otherwise(F.col("all_hits")), count).alias("record_pct"),
+        "decision_band").orderBy("fixture_date", "fixture_id", "card")
