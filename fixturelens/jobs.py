@@ -20,7 +20,8 @@ from fixturelens.operators import accuracy, merge, tracker
 from fixturelens.operators import evaluation as ev
 from fixturelens.operators.snapshots import latest_per_fixture
 from fixturelens.operators.snapshots import unique_snapshots as unique_rows
-from fixturelens.plans import btts, cards, leagues, loads, predictions, results, strength, teams
+from fixturelens.plans import (btts, cards, diagnostics, leagues, loads, predictions, results, strength,
+                               teams)
 from fixturelens.schema import AWAY, DRAW, HOME, SNAPSHOT_SCHEMA
 from fixturelens.session import new_scratch_path, source_version, written_once
 from fixturelens.sources import export
@@ -231,6 +232,18 @@ def league_decision_certainty(spark: SparkSession, root: str) -> DataFrame:
     return leagues.decision_certainty(evaluation(spark, root))
 
 
+def prediction_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.drift_by_month(evaluation(spark, root))
+
+
+def accuracy_change_points(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.accuracy_change_points(evaluation(spark, root))
+
+
+def wrong_prediction_conditions(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.wrong_conditions(evaluation(spark, root))
+
+
 def skill_over_league_base_rates(spark: SparkSession, root: str) -> DataFrame:
     return predictions.skill_over_base_rates(evaluation(spark, root))
 
