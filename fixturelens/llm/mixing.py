@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from fixturelens.llm.tables import with_totals_before
 
 BLOCK_BYTES = 1 << 16
+# Blocks of a corpus at most, besides one more for each source: larger corpora have
+# larger blocks, so that the schedule stays at 8 bytes times this.
+MOST_BLOCKS = 1 << 21
 # The schedule is joined in pieces of so many blocks of a source.
 PIECE_BLOCKS = 1024
 
@@ -34,7 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: dict[str, float]
     with the square root of its text volume.  Sources without a weight, a null
     source too, share the mean weight between them.  Within a source, rows keep
     the order of ``position`` (default: doc_id, null first).  A row's volume is
-    the UTF-8 length of its text and one byte.
+    the UTF-8 length of its text and one byte.  Blocks have ``block_bytes``, or
+    more where the corpus would otherwise have over ``MOST_BLOCKS`` of them.
 
     Returns one row per row: doc_id, source, position, volume, ``slot`` (the
     block's place in the schedule) and ``volume_before`` within the source.
@@ -57,6 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: dict[str, float]
     if weights:
         rest = sum(weights.values()) / len(weights)
         share = {s: weights[s[1:]] if s else rest for s in share}
+    block_bytes = max(block_bytes, -(-sum(r["total"] for r in streams) // MOST_BLOCKS))
     blocks = {r["stream"]: -(-r["total"] // block_bytes) for r in streams}
     base = {r["stream"]: r["base"] for r in streams}
     plan = spark.createDataFrame(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from fixturelens.llm import mixing
 from fixturelens.llm.mixing import mix_sources, schedule
 
 
@@ -44,3 +45,13 @@ def test_documents_are_mixed_and_kept(spark, documents):
         assert abs(order[start:start + 60].count("small") - 20) <= 20
     assert abs(order[:1800].count("small") - order[:1800].count("big")) <= 20
     assert mix_sources(spark, docs.where("false")).collect() == []
+
+
+def test_larger_corpora_have_larger_blocks(spark, documents, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_BLOCKS", 50)
+    docs = documents([(k, "x" * 99, None, "big" if k % 4 else "small") for k in range(2000)])
+    got = mix_sources(spark, docs, {"big": 1, "small": 1}, block_bytes=1000).collect()
+    slots = {r["slot"] for r in got}
+    assert len(got) == 2000 and len(slots) <= 52 and max(slots) < 52
+    early = [r["source"] for r in got if r["slot"] < 24]
+    assert abs(early.count("big") - early.count("small")) <= 2 * 2000 / 50
