@@ -224,6 +224,10 @@ def team_form_before_match(spark: SparkSession, root: str) -> DataFrame:
     return teams.form_before_match(evaluation(spark, root))
 
 
+def results_based_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return teams.results_based_ratings(evaluation(spark, root))
+
+
 def league_decision_backtest(spark: SparkSession, root: str) -> DataFrame:
     return leagues.decision_backtest(evaluation(spark, root))
 
