@@ -118,11 +118,15 @@ CONDITION_FIELDS = ["league_name", "country", "competition_type", "btts_verdict"
                     "model_version", "confidence_tier", "app_status", "weekday"]
 
 
-def _smaller_sets(conditions: str) -> Column:
-    """All sets of one to three of the ordered ``conditions``."""
-    return F.expr(f"""flatten(transform({conditions}, (a, i) -> concat(array(array(a)), flatten(transform(
-        slice({conditions}, i + 2, 99), (b, j) -> concat(array(array(a, b)), transform(
-        slice({conditions}, i + j + 3, 99), c -> array(a, b, c))))))))""")
+# Numbers of a card's conditions are below this, so that three fit in one long.
+CONDITION_NUMBERS = 1024
+
+
+def _smaller_sets(conditions: str, one: str, two: str, three: str) -> Column:
+    """All sets of one to three of the ordered ``conditions``, built from a, b and c."""
+    return F.expr(f"""flatten(transform({conditions}, (a, i) -> concat(array({one}), flatten(transform(
+        slice({conditions}, i + 2, 99), (b, j) -> concat(array({two}), transform(
+        slice({conditions}, i + j + 3, 99), c -> {three})))))))""")
 
 
 def wrong_conditions(e: DataFrame, min_share_pct: int = 1) -> DataFrame:
@@ -148,16 +152,25 @@ def wrong_conditions(e: DataFrame, min_share_pct: int = 1) -> DataFrame:
     enough = F.col("n") * 100 >= F.col("card_n") * min_share_pct
     frequent = (rows.select("card", F.explode("met").alias("one"), "n", "wrong").groupBy("card", "one")
                 .agg(*sums).join(F.broadcast(cards), "card").filter(enough)  # three cards
-                .groupBy("card").agg(F.collect_set("one").alias("frequent")))
+                .groupBy("card").agg(F.array_sort(F.collect_set("one")).alias("frequent")))
+    second, third = f"a + b * {CONDITION_NUMBERS}", f"c * {CONDITION_NUMBERS ** 2}"
     sets = (rows.join(F.broadcast(frequent), "card")  # at most 900 conditions a card
-            .groupBy("card", F.array_intersect("met", "frequent").alias("met")).agg(*sums)
-            .select("card", F.explode(_smaller_sets("met")).alias("met"), "n", "wrong")
-            .groupBy("card", "met").agg(*sums)
+            .groupBy("card", F.expr("transform(array_intersect(met, frequent), "
+                                    "x -> array_position(frequent, x))").alias("met")).agg(*sums)
+            .select("card", F.explode(_smaller_sets("met", "a", second, f"{second} + {third}")).alias("code"),
+                    "n", "wrong")
+            .groupBy("card", "code").agg(*sums)
             .join(F.broadcast(cards), "card").filter(enough)
+            .join(F.broadcast(frequent), "card")
+            .withColumn("met", F.expr(f"""transform(filter(array(
+                code % {CONDITION_NUMBERS}, code div {CONDITION_NUMBERS} % {CONDITION_NUMBERS},
+                code div {CONDITION_NUMBERS ** 2}), k -> k > 0), k -> frequent[cast(k as int) - 1])"""))
+            .drop("frequent", "code")
             .withColumn("share", F.col("wrong") / F.col("n")))
     within = sets.filter("size(met) > 1").select(
-        "card", "met", F.explode(F.filter(_smaller_sets("met"), lambda s: F.size(s) < F.size("met")))
-        .alias("part"))
+        "card", "met", F.explode(F.filter(
+            _smaller_sets("met", "array(a)", "array(a, b)", "array(a, b, c)"),
+            lambda part: F.size(part) < F.size("met"))).alias("part"))
     parts = sets.select("card", F.col("met").alias("part"), F.col("share").alias("part_share"))
     worst = within.join(parts, ["card", "part"]).groupBy("card", "met").agg(
         F.max("part_share").alias("part_share"))
