@@ -36,8 +36,8 @@ ORDER = 3
 BITS = 16
 # Pieces that stand before a document, ORDER - 1 times, and after it.
 START, END = 1, 2
-# About so many trusted documents are used for training at most.
-MAX_TRAINING_DOCUMENTS = 1_000_000
+# Up to so many ids of trusted documents, about 40 MB in memory, are sent to every task.
+BROADCAST_IDS = 1_000_000
 # A shard takes further pieces up to so many n-grams: 12 bytes each to send,
 # about 30 in a worker.
 SHARD_GRAMS = 6_000_000
@@ -262,8 +262,8 @@ def classify_documents(spark: SparkSession, docs: DataFrame, trusted_ids: DataFr
                        order: int = ORDER, spread: float = 3.0) -> DataFrame:
     """Judge every row of ``docs`` (doc_id, text, lang) by a model of the trusted ones.
 
-    ``trusted_ids`` has the doc_id of documents known to be good; beyond
-    ``MAX_TRAINING_DOCUMENTS`` an even share of them is used for training.
+    ``trusted_ids`` has the doc_id of documents known to be good; the model is
+    trained on all of them.
     ``tokenizer`` is a SentencePiece model file that every executor can read.  A
     language's limit is the upper quartile of its trusted documents'
     log-perplexity plus ``spread`` times the distance between the quartiles; a
@@ -273,15 +273,14 @@ def classify_documents(spark: SparkSession, docs: DataFrame, trusted_ids: DataFr
     """
     ids = stored(spark, trusted_ids.select(F.col("doc_id").cast("long")).where(
         "doc_id is not null").distinct(), "trusted-ids")
-    count, fitted = ids.count(), ids
-    if count > MAX_TRAINING_DOCUMENTS:
-        fitted = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-                           < (1 << 20) * MAX_TRAINING_DOCUMENTS // count)
-    # At most about 8 MB of ids.
+    few = ids.count() <= BROADCAST_IDS
+    fitted = ids.withColumn("fitted", F.lit(True))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"),
                        F.col("text").cast("string")).join(
-        F.broadcast(fitted.withColumn("fitted", F.lit(True))), "doc_id", "left").select(
+        F.broadcast(fitted) if few else fitted, "doc_id", "left").select(
         "doc_id", "lang", "text", F.coalesce("fitted", F.lit(False)).alias("fitted"))
+    if not few:  # the texts are read again for every shard, but shuffled once
+        rows = stored(spark, rows, "marked-documents")
     model = train(spark, rows.where("fitted"), tokenizer, order)
     scores = stored(spark, perplexities(spark, rows, model, tokenizer), "perplexities")
     known = scores.join(ids, "doc_id", "left_semi").where("perplexity is not null").select(

@@ -106,12 +106,17 @@ def test_scrambled_words_are_less_likely(spark, documents):
 
 
 def test_limits_cover_trusted_documents_beyond_the_training_sample(spark, documents, monkeypatch):
-    monkeypatch.setattr(quality_model, "MAX_TRAINING_DOCUMENTS", 10)
+    monkeypatch.setattr(quality_model, "BROADCAST_IDS", 10)
     chance = random.Random(7)
-    docs = documents([(k, prose(chance, 40), f"l{k}") for k in range(40)])
+    texts = [prose(chance, 40) for _ in range(40)]
+    docs = documents([(k, text, f"l{k}") for k, text in enumerate(texts)])
     got = classify_documents(spark, docs, docs.select("doc_id"), MODEL).collect()
     # Each language has one trusted document, whose perplexity is its limit.
     assert len({r["max_perplexity"] for r in got}) == 40
+    # All of them are trained on, however many there are.
+    tokens = SentencePieceProcessor(model_file=MODEL)
+    for row in got:
+        assert row["perplexity"] == pytest.approx(plain_perplexity(texts, texts[row["doc_id"]], tokens), rel=1e-5)
 
 
 def test_held_out_texts_are_told_apart(spark, documents):
