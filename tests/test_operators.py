@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from fixturelens.functions.bands import (btts_probability_band, gap_band,
                                          tier_order)
 from fixturelens.functions.measures import pct_known, pct_of_rows, ratio_pct
+from fixturelens.operators import evaluation, snapshots
 from fixturelens.operators.evaluation import evaluation_rows
 from fixturelens.operators.merge import number_rows
 from fixturelens.operators.reshape import rolling_mean, with_percentile
-from fixturelens.operators.snapshots import unique_snapshots
+from fixturelens.operators.snapshots import (chosen_by_id, latest_of_history,
+                                             latest_per_fixture, unique_snapshots)
 from fixturelens.plans import leagues, strength
 from fixturelens.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 
@@ -201,3 +203,37 @@ def test_decimal_ranking_is_kept(spark):
     rows = [snapshot(id=1, fixture_id=1, league_ranking_pct=Decimal("72.50"))]
     out = evaluation_rows(frame(spark, rows)).first()
     assert out["league_ranking_pct"] == Decimal("72.50") and out["in_app"]
+
+
+@pytest.mark.parametrize("choose", [unique_snapshots, latest_per_fixture])
+@pytest.mark.parametrize("ids", ["near", "far apart", "repeated", "missing"])
+def test_choice_by_id_equals_ranking_whole_rows(spark, monkeypatch, choose, ids):
+    monkeypatch.setattr(snapshots, "BROADCAST_SETS", 3)
+    number = {"near": lambda k: k - 30, "far apart": lambda k: k * 10**15,
+              "repeated": lambda k: k // 2, "missing": lambda k: k or None}[ids]
+    rows = [snapshot(id=number(k), fixture_id=k % 7 or None, venue=f"v{k % 7}-{k % 3}",
+                     tracking_date=date(2026, 1, 1 + k % 3) if k % 5 else None,
+                     imported_at=T1 if k % 4 else T0) for k in range(60)]
+    history = frame(spark, rows)
+    got, expected = (sorted(map(str, f.select("id", "fixture_id", "tracking_date", "imported_at").collect()))
+                     for f in (chosen_by_id(history, choose), choose(history)))
+    assert got == expected
+
+
+def test_latest_rows_of_a_history_are_not_shuffled_whole(spark, tmp_path):
+    rows = [snapshot(id=k, fixture_id=k % 9, tracking_date=date(2026, 1, 1)) for k in range(90)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/history")
+    plan = latest_of_history(spark.read.parquet(f"{tmp_path}/history"))._jdf \
+        .queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_evaluation_is_joined_to_names_without_a_shuffle(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(evaluation, "write_evaluation", lambda df, path, mode: (
+        plans.append(df._jdf.queryExecution().executedPlan().toString()), df.write.parquet(path)))
+    rows = [snapshot(id=k, fixture_id=k, league_name="Élite" if k % 2 else "elite ") for k in range(9)]
+    built = evaluation.build_evaluation(
+        spark, evaluation.derive(latest_per_fixture(frame(spark, rows))), f"{tmp_path}/evaluation")
+    assert {r["league_name"] for r in built.collect()} == {"elite "}
+    assert "Exchange hashpartitioning" not in plans[0]
