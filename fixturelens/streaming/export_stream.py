@@ -47,8 +47,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fixturelens.operators import evaluation as ev
 from fixturelens.operators import merge
-from fixturelens.operators.snapshots import (first_per_group, latest_per_fixture,
-                                             unique_snapshots)
+from fixturelens.operators.snapshots import (first_per_group, id_sets, latest_of_history,
+                                             of_fixtures, unique_snapshots)
 from fixturelens.plans.loads import daily_import_check
 from fixturelens.schema import EXPORT_LINES_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from fixturelens.session import path_exists
@@ -142,7 +142,7 @@ def ensure_started(spark: SparkSession, state: ImportState) -> None:
     """Write the evaluation set of the starting history once."""
     if state.initial_evaluation is None and not path_exists(
             spark, initial_base_path(state) + "/_SUCCESS"):
-        ev.build_evaluation(spark, ev.derive(latest_per_fixture(_history(spark, state))),
+        ev.build_evaluation(spark, ev.derive(latest_of_history(_history(spark, state))),
                             initial_base_path(state), mode="overwrite")
 
 
@@ -161,15 +161,18 @@ def _between(df: DataFrame, after: int, upto: int) -> DataFrame:
 
 
 def current_rows(spark: SparkSession, state: ImportState,
-                 view: EvaluationView) -> DataFrame:
+                 view: EvaluationView, fixtures: DataFrame | None = None) -> DataFrame:
     """One evaluation row per fixture (without group keys) under ``view``.
 
     The newest delta row of a fixture wins over older deltas and the base.
+    ``fixtures`` may hold the ``id_sets`` of the only fixtures that matter.
     """
     base = spark.read.parquet(view.base_path).select(*merge.ROW_COLUMNS)
     delta_schema = T.StructType(base.schema.fields + [BATCH_FIELD])
     deltas = _between(_read_or_empty(spark, state.path("evaluation-delta"), delta_schema),
                       view.base_batch, view.last_batch)
+    if fixtures is not None:
+        base, deltas = of_fixtures(base, fixtures), of_fixtures(deltas, fixtures)
     newest = first_per_group(deltas, ["fixture_id"], [F.col("batch_id").desc()])
     replaced = newest.select(F.col("fixture_id").alias("_replaced"))
     untouched = base.join(replaced, base["fixture_id"].eqNullSafe(replaced["_replaced"]),
@@ -278,7 +281,8 @@ def _commit(spark: SparkSession, state: ImportState, classified: DataFrame, fres
 
     # One winner row per touched fixture.
     eval_delta_path = state.path("evaluation-delta", batch)
-    (merge.rerank_touched(current_rows(spark, state, view), new_rows)
+    touched_fixtures = id_sets(new_rows, "fixture_id")
+    (merge.rerank_touched(current_rows(spark, state, view, touched_fixtures), new_rows)
      .write.mode("overwrite").parquet(eval_delta_path))
     touched = spark.read.parquet(eval_delta_path).count()
 
