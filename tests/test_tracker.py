@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from fixturelens.operators import accuracy, tracker
 from fixturelens.operators.evaluation import derive, evaluation_rows
 from fixturelens.operators.snapshots import latest_per_fixture
 from fixturelens.plans import btts
-from fixturelens.schema import SNAPSHOT_COLUMNS
+from fixturelens.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from support import scale_dir
 
 
@@ -95,6 +96,14 @@ def test_a_late_file_of_an_imported_day_is_merged(spark):
     assert second["version"] == tracker.import_day(spark, store, lines, day)["version"] == 2
 
 
+def test_a_starting_history_is_stored_without_sorting_it(spark, tmp_path):
+    rows = [{"id": k, "fixture_id": 9 - k, "tracking_date": date(2026, 5, 20 - k)} for k in (1, 2, 3)]
+    spark.createDataFrame(rows, SNAPSHOT_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/history")
+    store = f"{tmp_path}/store"
+    tracker.start_tracker(spark, store, spark.read.parquet(f"{tmp_path}/history"))
+    assert [r["id"] for r in tracker.published_history(spark, store).collect()] == [1, 2, 3]
+
+
 def test_folder_import_numbers_lines_across_splits(spark, tmp_path):
     header = "fixture_id,tracking_date,result,btts_yes\n"
     for name, first in (("a b+c/day.csv", 1), ("ä/day.csv", 1000)):
