@@ -138,13 +138,19 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
             yield windows(hashes[start:end], end - start) if end > start else hashes[:0]
 
 
+def stretches_joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> bytes:
+    """The stretches of bytes in a row, each followed by a space."""
+    size = ends - starts + 1
+    end = np.cumsum(size)
+    joined = np.append(data, np.uint8(32))[np.arange(size.sum()) + np.repeat(starts - end + size, size)]
+    joined[end - 1] = 32
+    return joined.tobytes()
+
+
 def joined_words(words: Words, kept: np.ndarray) -> pa.Array:
     """Each text's ``kept`` words (one flag per word), joined by one space."""
-    size = (words.ends - words.starts + 1)[kept]
-    end = np.cumsum(size)
-    source = np.arange(size.sum()) + np.repeat(words.starts[kept] - end + size, size)
-    data = np.append(words.data, np.uint8(32))[source]
-    data[end - 1] = 32
+    starts, ends = words.starts[kept], words.ends[kept]
+    end = np.cumsum(ends - starts + 1)
     before = np.append(0, np.cumsum(kept))[words.first]
-    cuts, data = np.append(0, end)[before].tolist(), data.tobytes()
+    cuts, data = np.append(0, end)[before].tolist(), stretches_joined(words.data, starts, ends)
     return pa.array([data[a:max(a, b - 1)].decode() for a, b in zip(cuts, cuts[1:])], pa.string())

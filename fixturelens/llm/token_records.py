@@ -21,6 +21,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixturelens.llm.text import SPACES, bytes_of, hashes_between, portions
+from fixturelens.llm.text import SPACES, bytes_of, hashes_between, portions, stretches_joined
 
 MASK = 0xA282EAD8
 NO_ID = -(1 << 63)
@@ -44,7 +45,29 @@ _MARK[[b for b in range(33, 127) if not chr(b).isalnum() and chr(b) not in "'<|>
 _LETTER = np.zeros(256, bool)
 _LETTER[[b for b in range(128) if chr(b).isalpha()]] = True
 
-_encoders: dict[str, tuple[object, np.ndarray, dict[int, np.ndarray]]] = {}
+
+@dataclass
+class KnownWords:
+    """Ids of words by hash: those of ``keys[k]`` are ``ids[at[k]:at[k] + sizes[k]]``."""
+
+    keys: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))  # ascending
+    at: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    sizes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint32))
+
+    def missing(self, keys: np.ndarray) -> np.ndarray:
+        """Which of the ascending ``keys`` are not known."""
+        return np.flatnonzero(np.searchsorted(self.keys, keys) == np.searchsorted(self.keys, keys, "right"))
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, at: np.ndarray) -> None:
+        place = np.searchsorted(self.keys, keys)
+        self.at = np.insert(self.at, place, at + len(self.ids))
+        self.sizes = np.insert(self.sizes, place, sizes)
+        self.keys = np.insert(self.keys, place, keys)
+        self.ids = np.concatenate([self.ids, ids])
+
+
+_encoders: dict[str, tuple[object, np.ndarray, KnownWords]] = {}
 
 
 def masked_checksum(data: bytes) -> int:
@@ -52,7 +75,7 @@ def masked_checksum(data: bytes) -> int:
     return (((crc >> 15) | (crc << 17)) + MASK) & 0xFFFFFFFF
 
 
-def _load(tokenizer_file: str) -> tuple[object, np.ndarray, dict[int, np.ndarray]]:
+def _load(tokenizer_file: str) -> tuple[object, np.ndarray, KnownWords]:
     """The tokenizer, which of its ids end a word, and the words known so far."""
     if tokenizer_file not in _encoders:
         from tokenizers import Tokenizer
@@ -61,31 +84,50 @@ def _load(tokenizer_file: str) -> tuple[object, np.ndarray, dict[int, np.ndarray
         ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
             ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        _encoders[tokenizer_file] = (tokenizer, ends_word, {})
+        _encoders[tokenizer_file] = (tokenizer, ends_word, KnownWords())
     return _encoders[tokenizer_file]
 
 
-def _word_ids(words: list[str], tokenizer, ends_word: np.ndarray) -> list[np.ndarray]:
-    """The ids of each word.
+def _word_ids(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, tokenizer,
+              ends_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of the words ``data[starts[k]:ends[k]]``, how many each has, and where they begin.
 
     Every word has at least one id that ends a word.  So if words of letters
     encoded together have no more such ids than words, these tell them apart.
     """
-    ids: list[np.ndarray | None] = [None] * len(words)
-    plain = [k for k, word in enumerate(words) if word.isalpha()] if ends_word.any() else []
-    groups = [plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
-    joined = [" ".join([words[k] for k in group]) for group in groups]
+    raw = data.tobytes()
+    word = lambda k: raw[starts[k]:ends[k]].decode()
+    other = np.append(0, np.cumsum(~_LETTER[data], dtype=np.int64))
+    plain = other[ends] == other[starts]
+    wide = np.append(0, np.cumsum(data > 127, dtype=np.int64))
+    for k in np.flatnonzero(wide[ends] > wide[starts]).tolist():
+        plain[k] = word(k).isalpha()
+    plain &= ends_word.any()
+    letters = np.flatnonzero(plain)
+    groups = [letters[i:i + WORDS_AT_ONCE] for i in range(0, len(letters), WORDS_AT_ONCE)]
+    spaced = stretches_joined(data, starts[letters], ends[letters])
+    cuts = np.append(0, np.cumsum(ends[letters] - starts[letters] + 1))
+    cuts = np.append(cuts[:-1:WORDS_AT_ONCE], cuts[-1]).tolist()
+    joined = [spaced[a:b].decode() for a, b in zip(cuts, cuts[1:])]
+    sizes, at = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+    parts, held = [], 0
     for group, found in zip(groups, tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
         together = np.array(found.ids, np.uint32)
-        ends = (np.flatnonzero(ends_word[together]) + 1).tolist()
-        if len(ends) == len(group):
-            for k, start, end in zip(group, [0, *ends], ends):
-                ids[k] = together[start:end]
-    rest = [k for k, found in enumerate(ids) if found is None]
-    alone = tokenizer.encode_batch_fast([words[k] for k in rest], add_special_tokens=False)
+        last = np.flatnonzero(ends_word[together]) + 1
+        if len(last) == len(group):
+            sizes[group] = np.diff(last, prepend=0)
+            at[group] = held + last - sizes[group]
+            parts.append(together)
+            held += len(together)
+        else:
+            plain[group] = False
+    rest = np.flatnonzero(~plain).tolist()
+    alone = tokenizer.encode_batch_fast([word(k) for k in rest], add_special_tokens=False)
     for k, found in zip(rest, alone):
-        ids[k] = np.array(found.ids, np.uint32)
-    return ids
+        sizes[k], at[k] = len(found.ids), held
+        parts.append(np.array(found.ids, np.uint32))
+        held += sizes[k]
+    return np.concatenate([np.zeros(0, np.uint32), *parts]), sizes, at
 
 
 def encode_texts(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
@@ -106,19 +148,15 @@ def encode_texts(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.n
         return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
     keys, first, which = np.unique(hashes_between(data, starts, ends),
                                 return_index=True, return_inverse=True)
-    keys = keys.tolist()
-    if len(known) > KEPT_WORDS:
-        known.clear()
-    new = [k for k, key in enumerate(keys) if key not in known]
-    raw = data.tobytes()
-    words = [raw[starts[i]:ends[i]].decode() for i in first[new]]
-    known.update(zip([keys[k] for k in new], _word_ids(words, tokenizer, ends_word)))
-    ids = [known[key] for key in keys]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat, at = np.concatenate(ids), np.cumsum(sizes) - sizes
-    count = sizes[which]
-    before = np.concatenate([[0], np.cumsum(count)])
-    out = flat[np.repeat(at[which] - before[:-1], count) + np.arange(before[-1])]
+    if len(known.keys) > KEPT_WORDS:
+        known = KnownWords()
+        _encoders[tokenizer_file] = tokenizer, ends_word, known
+    new = known.missing(keys)
+    known.add(keys[new], *_word_ids(data, starts[first[new]], ends[first[new]], tokenizer, ends_word))
+    place = np.searchsorted(known.keys, keys)[which]
+    count = known.sizes[place]
+    before = np.append(0, np.cumsum(count))
+    out = known.ids[np.repeat(known.at[place] - before[:-1], count) + np.arange(before[-1])]
     return out, before[np.searchsorted(starts, offsets)]
 
 

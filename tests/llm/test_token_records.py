@@ -7,10 +7,12 @@ import struct
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from fixturelens.llm.token_records import read_token_records, write_token_records
+from fixturelens.llm import token_records
+from fixturelens.llm.token_records import encode_texts, read_token_records, write_token_records
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -58,3 +60,21 @@ def test_ids_above_16_bits(spark, documents):
     hello = Tokenizer.from_file(WORDS).encode("hello there", add_special_tokens=False).ids
     assert [np.frombuffer(r["ids"], "<u4").tolist() for r in got] == [[*hello, 70_000], [70_000]]
     assert [r["start"] for r in got] == [0, len(hello) + 1]
+
+
+def test_words_are_encoded_once_until_too_many_are_kept(monkeypatch):
+    """Portions that share words, some of them known from before."""
+    encoded, word_ids = [], token_records._word_ids
+
+    def counted(data, starts, ends, *rest):
+        encoded.append(len(starts))
+        return word_ids(data, starts, ends, *rest)
+    monkeypatch.setattr(token_records, "_word_ids", counted)
+    monkeypatch.setattr(token_records, "KEPT_WORDS", 4)
+    monkeypatch.setattr(token_records, "_encoders", {})
+    tokenizer = Tokenizer.from_file(WORDS)
+    for texts in (["home draw", "away home"], ["draw été 12 away", ""], ["été home"]):
+        ids, at = encode_texts(pa.array(texts), WORDS)
+        assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [
+            tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoded == [3, 2, 2]
