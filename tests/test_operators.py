@@ -237,3 +237,11 @@ def test_evaluation_is_joined_to_names_without_a_shuffle(spark, tmp_path, monkey
         spark, evaluation.derive(latest_per_fixture(frame(spark, rows))), f"{tmp_path}/evaluation")
     assert {r["league_name"] for r in built.collect()} == {"elite "}
     assert "Exchange hashpartitioning" not in plans[0]
+
+
+def test_evaluation_is_stored_without_sorting_its_rows(spark, tmp_path):
+    rows = [("v3.0", True, 2), ("v2.0", False, 3), ("v3.0", False, 1)]
+    evaluation.write_evaluation(spark.createDataFrame(
+        rows, "prediction_engine_version string, settled boolean, fixture_id long").coalesce(1),
+        f"{tmp_path}/evaluation")
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/evaluation").collect()] == rows
